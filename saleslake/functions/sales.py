@@ -19,6 +19,9 @@ SOLD_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SOLD_AT_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 DAY_FORMAT = "yyyy-MM-dd"
 
+# JSON parser options: standard JSON only (no single quotes, no bare NaN or Infinity).
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -66,7 +69,7 @@ def decode_payload(value: Column | str = "value") -> Column:
     is null; unknown keys are ignored; a payload that is null, empty, not JSON or not an
     object gives all fields null.
     """
-    return F.from_json(_col(value).cast("string"), SALE)
+    return F.from_json(_col(value).cast("string"), SALE, STRICT_JSON)
 
 
 def encode_sale(*fields: str) -> Column:
