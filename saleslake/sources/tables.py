@@ -59,8 +59,13 @@ class Table:
         reader = spark.read.format(self.fmt).options(**options)
         if self.fmt != "delta":
             reader = reader.schema(self.schema)
-        df = reader.load(self.path)
-        return restore_day(df) if self.partition_by == ("sale_day",) else df
+        return self._declared(reader.load(self.path))
+
+    def _declared(self, df: DataFrame) -> DataFrame:
+        """Columns in declared order (partition columns come back last from a scan)."""
+        if self.partition_by == ("sale_day",):
+            df = restore_day(df)
+        return df.select(*self.schema.fieldNames()) if self.fmt != "delta" else df
 
     def create(self, spark: SparkSession) -> "Table":
         """Create the table empty if it is absent.  Existing data is never overwritten."""
@@ -91,8 +96,7 @@ class Table:
         reader = spark.readStream.format(self.fmt).options(**options)
         if self.fmt != "delta":
             reader = reader.schema(self.schema)
-        df = reader.load(stream_path(self.path))
-        return restore_day(df) if self.partition_by == ("sale_day",) else df
+        return self._declared(reader.load(stream_path(self.path)))
 
     def append_stream(self, df: DataFrame, checkpoint: str, trigger: dict | None = None,
                       query_name: str | None = None):
