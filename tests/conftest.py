@@ -13,8 +13,8 @@ from saleslake.schemas import TABLES
 from saleslake.session import builder
 
 
-def tables_dir(scale: str = "0.01") -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
+def tables_dir(name: str = "sf0.01") -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
@@ -27,16 +27,21 @@ def spark():
     session.stop()
 
 
+def open_duck(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return tables_dir("0.01")
+    return tables_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def duck(tables):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+    con = open_duck(tables)
     yield con
     con.close()
