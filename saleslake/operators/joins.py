@@ -2,8 +2,9 @@
 
 A dimension is keyed uniquely (one row per key).  Two physical strategies:
 
-* **Broadcast** when the dimension is proven small: counting at most ``max_broadcast_rows``
-  + 1 rows is the check, so the broadcast never grows with the data unchecked.
+* **Broadcast** when the dimension is proven small: counting at most
+  ``max_broadcast_rows`` + 1 rows is the check (500,000 customer rows is about 50 MB), so
+  the broadcast never grows with the data unchecked.
 * **Shuffle join with hot-key split** otherwise.  Keys holding at least ``hot_share`` of
   the fact rows (at most ``1 / hot_share`` of them, so a bounded set) are joined through
   a broadcast of just their dimension rows; all other keys go through an ordinary
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_SHARE = 0.01
 
 
