@@ -14,6 +14,16 @@ from saleslake.session import shared_dir, use_utc
 
 REPORTS = ("top_revenue", "recent_trend", "loyalty_rate", "one_time_buyers", "totals")
 
+# The top-revenue report as Spark SQL over Silver registered as a view, for analysts who
+# query the dashboard's tables in SQL; it plans exactly like ``reports.top_revenue``.
+TOP_REVENUE_SPARK_SQL = """
+SELECT country, segment, SUM(total_spend) AS revenue
+FROM {silver}
+GROUP BY country, segment
+ORDER BY revenue DESC NULLS LAST, country ASC NULLS FIRST, segment ASC NULLS FIRST
+LIMIT :k
+"""
+
 
 def refresh(silver: DataFrame, as_of: datetime | None = None) -> dict[str, DataFrame]:
     """The five dashboard reports over one Silver snapshot."""
@@ -48,6 +58,16 @@ def dashboard_refresh(spark: SparkSession, tables: str,
     return out
 
 
+def top_revenue_sql(silver: DataFrame, k: int = reports.TOP_MARKETS) -> DataFrame:
+    """The top-revenue report through a SQL view of Silver (a parameterised query)."""
+    return silver.sparkSession.sql(TOP_REVENUE_SPARK_SQL, args={"k": k}, silver=silver)
+
+
+def report_top_revenue_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten (country, segment) pairs with the most revenue, asked in SQL over a Silver view."""
+    return top_revenue_sql(batch_silver(spark, tables))
+
+
 def report_top_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Ten (country, segment) pairs with the most revenue."""
     return reports.top_revenue(batch_silver(spark, tables))

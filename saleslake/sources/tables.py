@@ -8,6 +8,7 @@ declared schema, so an empty table reads as zero rows and partition values stay
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,12 +55,25 @@ class Table:
     partition_by: tuple[str, ...] = field(default_factory=tuple)
 
     # -- batch ---------------------------------------------------------------------------
-    def read(self, spark: SparkSession, **options: str) -> DataFrame:
-        """The committed rows (for a stream's sink: the files its log committed)."""
+    def read(self, spark: SparkSession, days: Sequence[str] | None = None,
+             **options: str) -> DataFrame:
+        """The committed rows (for a stream's sink: the files its log committed).
+
+        ``days`` keeps only those day keys.  The filter is applied to the partition column
+        itself, before empty keys are restored, so only the selected folders are read.
+        """
         reader = spark.read.format(self.fmt).options(**options)
         if self.fmt != "delta":
             reader = reader.schema(self.schema)
-        return self._declared(reader.load(self.path))
+        df = reader.load(self.path)
+        if days is not None:
+            wanted = [d for d in days if d]
+            keep = F.col("sale_day").isin(wanted)
+            if len(wanted) < len(days):
+                keep = keep | F.col("sale_day").isNull()
+            df = df.where(keep)
+        df = self._declared(df)
+        return df.where(F.col("sale_day").isin(list(days))) if days is not None else df
 
     def _declared(self, df: DataFrame) -> DataFrame:
         """Columns in declared order (partition columns come back last from a scan)."""

@@ -97,3 +97,18 @@ def run_until_done(query: StreamingQuery) -> RunReport:
         dropped_by_watermark=dropped,
         watermark=watermark,
     )
+
+
+def run_forever(*queries: StreamingQuery) -> None:
+    """Block while long-running queries work; on interrupt or failure stop them all.
+
+    Each query resumes from its checkpoint when started again, so stopping loses nothing.
+    """
+    spark = queries[0].sparkSession if queries else None
+    try:
+        if spark is not None:
+            spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
