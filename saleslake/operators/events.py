@@ -77,9 +77,14 @@ def encode(sales: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The eleven typed sale fields of every message; malformed messages become null rows."""
-    parsed = messages.select(*keep, decode_payload(value).alias("_sale"))
-    return parsed.select(*keep, *[F.col(f"_sale.{n}").alias(n) for n in SALE_FIELDS])
+    """The eleven typed sale fields of every message; malformed messages become null rows.
+
+    The parsed struct is spread into columns by ``inline`` over a one-element array, which
+    yields exactly one row per message (all null for an undecodable one).  Its generator
+    node also keeps later filters on decoded fields (such as "has an event time") above
+    the parse, so each payload is parsed once instead of once per filter and projection.
+    """
+    return messages.select(*keep, F.inline(F.array(decode_payload(value))))
 
 
 def enrich(sales: DataFrame, ingested_at: datetime | Column | None = None) -> DataFrame:
