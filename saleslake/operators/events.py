@@ -66,9 +66,10 @@ def orphan_lines(lines: DataFrame, customers: DataFrame, products: DataFrame,
     no_p = F.col("_has_product").isNull()
     reason = (F.when(no_c & no_p, "customer_and_product")
               .when(no_c, "customer").otherwise("product"))
+    # Rows sharing a sale id are copies of one line, so whole-row distinct keeps one each.
     return (flagged.where(no_c | no_p)
             .select("sale_id", "customer_id", "product_id", reason.alias("reason"))
-            .dropDuplicates(["sale_id"]))
+            .distinct())
 
 
 def encode(sales: DataFrame) -> DataFrame:

@@ -111,3 +111,14 @@ def test_trend_filter_reaches_the_silver_scan(spark, tables):
 
 def test_top_k_is_not_a_full_sort(spark, tables):
     assert "TakeOrderedAndProject" in _plan(dashboard.report_top_revenue(spark, tables))
+
+
+def test_assembly_is_the_same_on_the_salted_path(spark, tables):
+    from saleslake.operators import events
+    lines = spark.read.parquet(f"{tables}/order_lines.parquet")
+    customers = spark.read.parquet(f"{tables}/customer_profiles.parquet")
+    products = spark.read.parquet(f"{tables}/product_catalog.parquet")
+    for op in (events.assemble, events.orphan_lines):
+        small = op(lines, customers, products)
+        salted = op(lines, customers, products, max_broadcast_rows=0)
+        assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
