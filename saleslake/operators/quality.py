@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.sales import all_null, parse_sold_at, utc_day_text
 from saleslake.operators.events import decode
-from saleslake.operators.joins import lookup_join
+from saleslake.operators.joins import has_at_most, lookup_join
 from saleslake.schemas import BRONZE_FIELDS, SALE_FIELDS
 
 # Offsets are checked in blocks of this many consecutive offsets, so a sort never holds
@@ -27,9 +27,29 @@ def _unpivot_counts(row: DataFrame, names: list[str], label: str, value: str) ->
     return row.unpivot([], names, label, value)
 
 
+def repeated_rows(df: DataFrame, cols: list[str], max_broadcast_keys: int = 1_000_000
+                  ) -> DataFrame:
+    """The rows of ``df`` whose values in ``cols`` occur two or more times (nulls equal).
+
+    Repeats are usually rare, so whole rows are not shuffled to find them: first only a
+    128-bit hash of ``cols`` is counted (a map-side combined aggregate of 16 bytes a row),
+    then the rows whose hash repeats are picked out.  Grouping those on the real values
+    keeps the result exact whatever the hash collides on.  When more than
+    ``max_broadcast_keys`` hashes repeat, the pick is a shuffle join instead of a broadcast.
+    """
+    values = [F.col(c) for c in cols]
+    hashed = df.withColumns({"_h1": F.xxhash64(*values), "_h2": F.xxhash64(F.lit(1), *values)})
+    repeated = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_h1", "_h2"))
+    if has_at_most(repeated, max_broadcast_keys):
+        repeated = F.broadcast(repeated)
+    return hashed.join(repeated, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+
+
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payload texts delivered two or more times, with copies and first and last arrival."""
-    return (messages.where(F.col("value").isNotNull())
+    rows = messages.where(F.col("value").isNotNull()).select("value", "published_at")
+    return (repeated_rows(rows, ["value"])
             .groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("published_at").alias("first_published_at"),
@@ -103,7 +123,7 @@ def quality_report(bronze: DataFrame) -> DataFrame:
     """One failing-row count per data-quality check; all seven checks always present.
 
     ``exact_repeat`` counts rows beyond the first of each group of rows identical in all
-    fourteen columns (nulls equal); it is the one check that needs a shuffle.
+    fourteen columns (nulls equal); only rows whose hash repeats reach its exact grouping.
     """
     timed = F.col("event_time").isNotNull()
     checks: dict[str, Column] = {
@@ -115,7 +135,8 @@ def quality_report(bronze: DataFrame) -> DataFrame:
         "non_positive_quantity": F.col("quantity").isNotNull() & (F.col("quantity") <= 0),
     }
     row_checks = bronze.agg(*[F.count_if(c).alias(n) for n, c in checks.items()])
-    repeats = (bronze.groupBy(*BRONZE_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = (repeated_rows(bronze, BRONZE_FIELDS)
+               .groupBy(*BRONZE_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")
                     .alias("exact_repeat")))
     return (_unpivot_counts(row_checks, list(checks), "check", "failing")

@@ -122,3 +122,14 @@ def test_assembly_is_the_same_on_the_salted_path(spark, tables):
         small = op(lines, customers, products)
         salted = op(lines, customers, products, max_broadcast_rows=0)
         assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
+
+
+def test_repeated_rows_is_exact(spark):
+    rows = [("a", 1), ("a", 1), ("b", None), ("b", None), ("b", 2), (None, None), (None, None),
+            ("c", 3)]
+    df = spark.createDataFrame(rows, "x string, y int")
+    got = sorted(quality.repeated_rows(df, ["x", "y"]).collect(), key=str)
+    want = sorted([r for r in df.collect() if rows.count(tuple(r)) >= 2], key=str)
+    assert got == want
+    assert sorted(quality.repeated_rows(df, ["x", "y"], max_broadcast_keys=0).collect(),
+                  key=str) == want
