@@ -15,6 +15,7 @@ watermark and state, and the file sinks' commit logs keep restarts from writing
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -47,11 +48,36 @@ def start_bronze(messages: DataFrame, bronze: Table, checkpoint: str,
 
 def start_silver(bronze_rows: DataFrame, silver: Table, checkpoint: str, size: str = WINDOW,
                  lateness: str = LATENESS, loyal_at: int = LOYAL_AT, slide: str | None = None,
-                 trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Roll streamed Bronze rows into Silver windows, each appended once it has closed."""
+                 trigger: dict | None = None, query_name: str | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Roll streamed Bronze rows into Silver windows, each appended once it has closed.
+
+    ``state_partitions`` is the number of state store partitions (default: the cluster's
+    total cores).  A stateful query keeps the number it first started with for the life of
+    its checkpoint, so it is chosen here rather than inherited from whatever the session's
+    shuffle setting happens to be; every micro-batch opens one store per partition.
+    """
     rows = customer_windows(bronze_rows, size=size, slide=slide, lateness=lateness,
                             loyal_at=loyal_at)
-    return silver.append_stream(rows, checkpoint, trigger, query_name)
+    spark = bronze_rows.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    with _shuffle_partitions(spark, parts):
+        return silver.append_stream(rows, checkpoint, trigger, query_name)
+
+
+@contextmanager
+def _shuffle_partitions(spark, partitions: int):
+    """Start queries with ``partitions`` shuffle partitions; the session keeps its own value.
+
+    A streaming query takes a copy of the session's settings when it starts.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
 
 
 def start_assemble(lines: DataFrame, customers: DataFrame, products: DataFrame, sales: Table,
