@@ -11,5 +11,6 @@ from saleslake.streaming.jobs import (
     start_silver,
 )
 
-__all__ = ["AVAILABLE_NOW", "RunReport", "run_forever", "run_until_done", "start_assemble", "start_bronze",
+__all__ = ["AVAILABLE_NOW", "RunReport", "run_forever", "run_until_done", "start_assemble",
+           "start_bronze",
            "start_publish", "start_silver"]

@@ -28,7 +28,8 @@ def test_watermark_emission_late_rows_and_restart(spark):
         source = spark.readStream.schema(BRONZE).parquet(f"{landing}/*")
         report = run_until_done(start_silver(source, silver, f"{run}/checkpoint",
                                              trigger=AVAILABLE_NOW))
-        rows = {(r.window_start.strftime("%H:%M"), r.purchases) for r in silver.read(spark).collect()}
+        rows = {(r.window_start.strftime("%H:%M"), r.purchases)
+                for r in silver.read(spark).collect()}
         new = rows - emitted
         emitted.update(rows)
         return new, report

@@ -60,8 +60,8 @@ def test_silver_laws(spark, tables):
     minute = customer_windows(bronze)
     timed = bronze.where("event_time IS NOT NULL").count()
     assert minute.agg(F.sum("purchases")).first()[0] == timed
-    assert minute.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 MINUTE")) \
-        .count() == 0
+    one_minute = F.col("window_start") + F.expr("INTERVAL 1 MINUTE")
+    assert minute.where(F.col("window_end") != one_minute).count() == 0
     revenue = minute.agg(F.sum("total_spend")).first()[0]
     assert revenue == bronze.where("event_time IS NOT NULL").agg(F.sum("amount")).first()[0]
 
