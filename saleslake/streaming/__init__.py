@@ -12,5 +12,4 @@ from saleslake.streaming.jobs import (
 )
 
 __all__ = ["AVAILABLE_NOW", "RunReport", "run_forever", "run_until_done", "start_assemble",
-           "start_bronze",
-           "start_publish", "start_silver"]
+           "start_bronze", "start_publish", "start_silver"]
