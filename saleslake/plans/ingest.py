@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators import events, quality
 from saleslake.plans.common import REPLAY_INGESTED_AT, catalog
+from saleslake.schemas import QUARANTINE
+from saleslake.session import new_run_dir, use_utc
+from saleslake.sources.messages import publish
+from saleslake.sources.tables import Table
 
 
 def _assembled(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,8 +24,11 @@ def sales_assemble(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_publish(spark: SparkSession, tables: str) -> DataFrame:
-    """Assembled sales as JSON messages (``value``), one per sale."""
-    return events.encode(_assembled(spark, tables))
+    """Publish assembled sales as JSON messages to a folder of text files; return them."""
+    use_utc(spark)
+    out = f"{new_run_dir(spark, 'publish')}/messages"
+    publish(events.encode(_assembled(spark, tables)), out)
+    return spark.read.text(out)
 
 
 def order_lines_orphans(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,8 +49,11 @@ def bronze_enrich(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages that can never reach Silver, with the reason."""
-    return events.quarantine(catalog(spark, tables).read("sale_messages"))
+    """Write the messages that can never reach Silver to their own table; return it."""
+    use_utc(spark)
+    table = Table(f"{new_run_dir(spark, 'quarantine')}/quarantine", QUARANTINE)
+    table.append(events.quarantine(catalog(spark, tables).read("sale_messages")))
+    return table.read(spark)
 
 
 def duplicate_message_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -72,6 +72,15 @@ MESSAGE = _struct(
     ("published_at", T.TimestampType()),
 )
 
+# A message kept out of Silver, as received, with the reason.
+QUARANTINE = _struct(
+    ("msg_partition", T.IntegerType()),
+    ("msg_offset", T.LongType()),
+    ("published_at", T.TimestampType()),
+    ("value", T.StringType()),
+    ("reason", T.StringType()),
+)
+
 # Till order lines and the two dimensions sale assembly joins them with.
 ORDER_LINE = _struct(
     ("sale_id", T.LongType()),

@@ -8,8 +8,9 @@ from saleslake.streaming.jobs import (
     start_assemble,
     start_bronze,
     start_publish,
+    start_quarantine,
     start_silver,
 )
 
 __all__ = ["AVAILABLE_NOW", "RunReport", "run_forever", "run_until_done", "start_assemble",
-           "start_bronze", "start_publish", "start_silver"]
+           "start_bronze", "start_publish", "start_quarantine", "start_silver"]

@@ -22,7 +22,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.operators.events import assemble, encode, to_bronze
+from saleslake.operators.events import assemble, encode, quarantine, to_bronze
 from saleslake.operators.windows import customer_windows
 from saleslake.sources.messages import publish_stream
 from saleslake.sources.tables import Table
@@ -80,6 +80,17 @@ def _shuffle_partitions(spark, partitions: int):
         spark.conf.set(key, previous)
 
 
+def start_quarantine(messages: DataFrame, quarantine_table: Table, checkpoint: str,
+                     trigger: dict | None = None,
+                     query_name: str | None = None) -> StreamingQuery:
+    """Append the messages that can never reach Silver to their own table, with the reason.
+
+    It runs beside ``start_bronze`` on the same source with its own checkpoint; Bronze
+    still receives every message unchanged.
+    """
+    return quarantine_table.append_stream(quarantine(messages), checkpoint, trigger, query_name)
+
+
 def start_assemble(lines: DataFrame, customers: DataFrame, products: DataFrame, sales: Table,
                    checkpoint: str, trigger: dict | None = None,
                    query_name: str | None = None) -> StreamingQuery:

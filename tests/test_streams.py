@@ -68,3 +68,24 @@ def test_bronze_stream_restart_writes_each_message_once(spark):
     assert sorted((r.sale_id or 0, r.sale_day) for r in rows) == [
         (0, None), (1, "2024-03-01"), (2, ""), (3, "2024-03-02")]
     assert bronze.row_count(spark).first().rows == 4
+
+
+def test_quarantine_stream_beside_bronze(spark):
+    from saleslake.schemas import QUARANTINE
+    from saleslake.streaming import start_quarantine
+
+    run = tempfile.mkdtemp(prefix="quarantine-stream-")
+    schema = "msg_partition int, msg_offset bigint, value string, published_at timestamp"
+    # Made-up messages: one sale, one with an unreadable time, one that is not JSON.
+    values = ['{"sale_id":1,"sold_at":"2024-03-01 10:00:00"}', '{"sale_id":2,"sold_at":"?"}', "x"]
+    spark.createDataFrame([(0, i, v, None) for i, v in enumerate(values)], schema) \
+        .write.parquet(f"{run}/landing/1")
+    source = spark.readStream.schema(schema).parquet(f"{run}/landing/*")
+    bronze = bronze_table(f"{run}/bronze")
+    held = Table(f"{run}/quarantine", QUARANTINE)
+    run_until_done(start_bronze(source, bronze, f"{run}/ck-bronze", datetime(2024, 3, 5),
+                                trigger=AVAILABLE_NOW))
+    run_until_done(start_quarantine(source, held, f"{run}/ck-quarantine", trigger=AVAILABLE_NOW))
+    assert bronze.read(spark).count() == 3
+    assert sorted((r.msg_offset, r.reason) for r in held.read(spark).collect()) == [
+        (1, "bad_sold_at"), (2, "not_a_sale")]
