@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saleslake.functions.sales import day_key
 from saleslake.schemas import BRONZE, BRONZE_EVOLVED, SILVER
 
 _GLOB = re.compile(r"[*?\[\]{}]")
@@ -36,12 +35,14 @@ def restore_day(df: DataFrame) -> DataFrame:
     """Undo the one lossy step of a day-partitioned write.
 
     Partition folders cannot tell an empty day key from a missing one: both come back as
-    null.  The day key is always cut from ``sold_at``, so it is recomputed where it is null.
+    null.  A day key is cut from ``sold_at``, and it is empty exactly when ``sold_at`` is
+    empty, so a null key beside an empty ``sold_at`` is read back as the empty key.  Any
+    other null key (a row whose key really is null) stays null.
     """
     if "sale_day" not in df.columns or "sold_at" not in df.columns:
         return df
-    fixed: Column = F.when(F.col("sale_day").isNull(), day_key("sold_at")).otherwise(
-        F.col("sale_day"))
+    lost = F.col("sale_day").isNull() & (F.col("sold_at") == F.lit(""))
+    fixed: Column = F.when(lost, F.lit("")).otherwise(F.col("sale_day"))
     return df.withColumn("sale_day", fixed)
 
 
