@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleslake.schemas import SALE, SALE_FIELDS
 
@@ -67,9 +68,13 @@ def decode_payload(value: Column | str = "value") -> Column:
 
     Bytes are read as UTF-8.  A field that is missing, of another JSON type or out of range
     is null; unknown keys are ignored; a payload that is null, empty, not JSON or not an
-    object gives all fields null.
+    object gives all fields null.  The payload is parsed as the only element of a JSON
+    array, so text after the object's closing brace makes the whole payload invalid
+    instead of being ignored, still in a single parse.
     """
-    return F.from_json(_col(value).cast("string"), SALE, STRICT_JSON)
+    text = _col(value).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(SALE), STRICT_JSON)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def encode_sale(*fields: str) -> Column:

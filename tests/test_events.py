@@ -23,7 +23,9 @@ def bronze_of(spark, values):
 
 def test_bad_messages_each_give_one_row(spark):
     # Made-up malformed payloads, as a broken producer or a proxy error page would send.
-    bad = ["not json", "{}", "", None, "[]", "null", "<html>502</html>", '{"sale_id": 41, "cu']
+    bad = ["not json", "{}", "", None, "[]", "null", "<html>502</html>", '{"sale_id": 41, "cu',
+           '{"sale_id":1}}', '{"sale_id":1} trailing', '[{"sale_id":1}]',
+           '{"sale_id":1},{"sale_id":2}', "{'sale_id':1}", '{"amount":NaN}', '42', '"text"']
     rows = bronze_of(spark, bad)
     assert len(rows) == len(bad)
     for r in rows:
