@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleslake.functions.sales import day_key, decode_payload
 from saleslake.operators.windows import customer_windows
 from saleslake.plans.common import REPLAY_INGESTED_AT, catalog
 from saleslake.plans.dashboard import refresh, snapshot
@@ -135,7 +136,8 @@ def sales_publish_stream(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.text(out)
 
 
-def reconcile(streamed: DataFrame, replayed: DataFrame, watermark) -> DataFrame:
+def reconcile(streamed: DataFrame, replayed: DataFrame,
+              watermark: datetime | Column) -> DataFrame:
     """Windows where streamed Silver differs from a batch replay of the same Bronze.
 
     ``status`` is ``missed`` (closed but never written), ``held_back`` (still open at the
@@ -168,25 +170,12 @@ def reconcile(streamed: DataFrame, replayed: DataFrame, watermark) -> DataFrame:
                     "stream_spend", "status"))
 
 
-def silver_replay_reconcile(spark: SparkSession, tables: str) -> DataFrame:
-    """Streamed Silver against a batch replay of the same Bronze: windows that differ."""
-    use_utc(spark)
-    run_dir = new_run_dir(spark, "reconcile")
-    cat = catalog(spark, tables)
-    silver, _ = rollup(spark, cat.stream("bronze_sales"), run_dir)
-    bronze = cat.read("bronze_sales")
-    watermark = bronze.select(F.max("event_time") - F.expr(f"INTERVAL {LATENESS}")).scalar()
-    return reconcile(silver.read(spark), customer_windows(bronze), watermark)
-
-
 def delivery_check(bronze_rows: DataFrame, messages: DataFrame) -> DataFrame:
     """Per Bronze day key (null a value): Bronze rows and the messages that decode to it.
 
     After any sequence of stops and restarts the two are equal for every day: no message
     was lost or written twice.
     """
-    from saleslake.functions.sales import day_key, decode_payload
-
     stored = bronze_rows.groupBy("sale_day").agg(F.count(F.lit(1)).alias("rows"))
     sent = (messages.select(day_key(decode_payload("value").getField("sold_at"))
                             .alias("_day"))
