@@ -143,6 +143,29 @@ def quality_report(bronze: DataFrame) -> DataFrame:
             .unionByName(_unpivot_counts(repeats, ["exact_repeat"], "check", "failing")))
 
 
+def redeliveries(bronze: DataFrame) -> DataFrame:
+    """Per UTC event day: rows, redelivered copies and the revenue the copies add to Silver.
+
+    A redelivered copy is a row identical to another in every field but the arrival stamp
+    (a producer retry, or a message read twice); every copy after the first counts.  Rows
+    without an event time never reach Silver and are left out.  Only rows whose hash
+    repeats are grouped on their full values.
+    """
+    fields = [c for c in BRONZE_FIELDS if c != "ingested_at"]
+    timed = bronze.where(F.col("event_time").isNotNull()).select(*fields)
+    copies = (repeated_rows(timed, fields)
+              .groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy(F.to_date("event_time").alias("day"))
+              .agg(F.sum(F.col("_n") - 1).alias("redelivered"),
+                   F.sum(F.col("amount") * (F.col("_n") - 1)).alias("redelivered_revenue")))
+    per_day = timed.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    return (per_day.join(copies, "day", "left")
+            .select("day", "rows",
+                    F.coalesce("redelivered", F.lit(0)).cast("bigint").alias("redelivered"),
+                    "redelivered_revenue"))
+
+
 def attribute_conflicts(bronze: DataFrame) -> DataFrame:
     """Customer ids whose (name, country, segment) differ between Bronze rows.
 

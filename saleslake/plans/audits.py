@@ -22,6 +22,11 @@ def bronze_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return quality.quality_report(_bronze(spark, tables))
 
 
+def bronze_redelivery_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Redelivered Bronze copies per day and the revenue they add to Silver."""
+    return quality.redeliveries(_bronze(spark, tables))
+
+
 def customer_attribute_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Customers whose name, country or segment vary between Bronze rows."""
     return quality.attribute_conflicts(_bronze(spark, tables))
