@@ -17,7 +17,7 @@ from saleslake.functions.sales import day_key, decode_payload
 from saleslake.operators.windows import customer_windows
 from saleslake.plans.common import REPLAY_INGESTED_AT, catalog
 from saleslake.plans.dashboard import refresh, snapshot
-from saleslake.schemas import ASSEMBLED_SALE, SILVER_KEY
+from saleslake.schemas import ASSEMBLED_SALE, QUARANTINE, SILVER_KEY
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources.catalog import Catalog
 from saleslake.sources.tables import Table, bronze_table, silver_table
@@ -30,6 +30,7 @@ from saleslake.streaming.jobs import (
     start_assemble,
     start_bronze,
     start_publish,
+    start_quarantine,
     start_silver,
 )
 
@@ -110,6 +111,19 @@ def messages_to_reports(spark: SparkSession, tables: str) -> DataFrame:
         F.asc_nulls_first("segment"))
 
 
+def message_quarantine_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze and the quarantine fed by two streams on the same messages; return the
+    quarantine table, the messages that can never reach Silver."""
+    use_utc(spark)
+    run_dir = new_run_dir(spark, "quarantine-stream")
+    cat = catalog(spark, tables)
+    ingest(spark, cat.stream("sale_messages"), run_dir)
+    held = Table(f"{run_dir}/quarantine", QUARANTINE)
+    run_until_done(start_quarantine(cat.stream("sale_messages"), held,
+                                    f"{run_dir}/checkpoints/quarantine", trigger=AVAILABLE_NOW))
+    return held.read(spark)
+
+
 def sales_assemble_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Assemble sales from streamed order lines and static dimensions; return the sink."""
     use_utc(spark)
