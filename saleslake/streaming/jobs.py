@@ -136,15 +136,17 @@ def run_until_done(query: StreamingQuery) -> RunReport:
     )
 
 
-def run_forever(*queries: StreamingQuery) -> None:
-    """Block while long-running queries work; on interrupt or failure stop them all.
+def run_forever(*queries: StreamingQuery, poll_seconds: int = 10) -> None:
+    """Block while long-running queries work; when one ends or fails, stop them all.
 
-    Each query resumes from its checkpoint when started again, so stopping loses nothing.
+    A failure is raised after the others are stopped.  Each query resumes from its
+    checkpoint when started again, so stopping loses nothing.
     """
-    spark = queries[0].sparkSession if queries else None
     try:
-        if spark is not None:
-            spark.streams.awaitAnyTermination()
+        while all(query.isActive for query in queries):
+            for query in queries:
+                if query.awaitTermination(poll_seconds):
+                    break
     finally:
         for query in queries:
             if query.isActive:

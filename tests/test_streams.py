@@ -5,9 +5,18 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
-from saleslake.schemas import BRONZE
+from saleslake.operators.events import encode
+from saleslake.schemas import BRONZE, QUARANTINE
+from saleslake.sources import publish, read_messages
 from saleslake.sources.tables import Table, bronze_table, silver_table
-from saleslake.streaming import AVAILABLE_NOW, run_until_done, start_bronze, start_silver
+from saleslake.streaming import (
+    AVAILABLE_NOW,
+    run_forever,
+    run_until_done,
+    start_bronze,
+    start_quarantine,
+    start_silver,
+)
 
 
 def _bronze(spark, times):
@@ -71,9 +80,6 @@ def test_bronze_stream_restart_writes_each_message_once(spark):
 
 
 def test_quarantine_stream_beside_bronze(spark):
-    from saleslake.schemas import QUARANTINE
-    from saleslake.streaming import start_quarantine
-
     run = tempfile.mkdtemp(prefix="quarantine-stream-")
     schema = "msg_partition int, msg_offset bigint, value string, published_at timestamp"
     # Made-up messages: one sale, one with an unreadable time, one that is not JSON.
@@ -89,3 +95,25 @@ def test_quarantine_stream_beside_bronze(spark):
     assert bronze.read(spark).count() == 3
     assert sorted((r.msg_offset, r.reason) for r in held.read(spark).collect()) == [
         (1, "bad_sold_at"), (2, "not_a_sale")]
+
+
+def test_text_topic_round_trip_and_stop_all(spark):
+    run = tempfile.mkdtemp(prefix="text-topic-")
+    # Made-up sales published as JSON lines, the file form of the sales topic.
+    sales = spark.createDataFrame(
+        [(1, 5, 9, "2024-03-01 10:00:00", 2, 8.0, "Ana", "Lamp", "Déco", "FR", "Premium"),
+         (2, 6, 9, "bad time", 1, 4.0, "Ben", "Lamp", "Déco", "FR", None)],
+        "sale_id bigint, customer_id bigint, product_id bigint, sold_at string, quantity int, "
+        "amount double, customer_name string, product_name string, category string, "
+        "country string, segment string")
+    publish(encode(sales), f"{run}/topic")
+    source = read_messages(spark, f"{run}/topic", fmt="text", streaming=True)
+    bronze = bronze_table(f"{run}/bronze")
+    bounded = start_bronze(source, bronze, f"{run}/ck-1", datetime(2024, 3, 5),
+                           trigger=AVAILABLE_NOW)
+    live = start_bronze(source, bronze_table(f"{run}/bronze-live"), f"{run}/ck-2")
+    run_forever(bounded, live, poll_seconds=1)
+    assert not live.isActive
+    rows = sorted(bronze.read(spark).collect(), key=lambda r: r.sale_id)
+    assert [(r.sale_id, r.event_time, r.category) for r in rows] == [
+        (1, datetime(2024, 3, 1, 10), "Déco"), (2, None, "Déco")]
