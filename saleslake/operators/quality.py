@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.sales import all_null, parse_sold_at, utc_day_text
 from saleslake.operators.events import decode
-from saleslake.operators.joins import has_at_most, lookup_join
+from saleslake.operators.joins import lookup_join
 from saleslake.schemas import BRONZE_FIELDS, SALE_FIELDS
 
 # Offsets are checked in blocks of this many consecutive offsets, so a sort never holds
@@ -27,22 +27,19 @@ def _unpivot_counts(row: DataFrame, names: list[str], label: str, value: str) ->
     return row.unpivot([], names, label, value)
 
 
-def repeated_rows(df: DataFrame, cols: list[str], max_broadcast_keys: int = 1_000_000
-                  ) -> DataFrame:
+def repeated_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """The rows of ``df`` whose values in ``cols`` occur two or more times (nulls equal).
 
     Repeats are usually rare, so whole rows are not shuffled to find them: first only a
     128-bit hash of ``cols`` is counted (a map-side combined aggregate of 16 bytes a row),
-    then the rows whose hash repeats are picked out.  Grouping those on the real values
-    keeps the result exact whatever the hash collides on.  When more than
-    ``max_broadcast_keys`` hashes repeat, the pick is a shuffle join instead of a broadcast.
+    then the rows whose hash repeats are picked out by a semi-join, which adaptive
+    execution turns into a broadcast when the repeated hashes measure small.  Grouping
+    the picked rows on the real values keeps the result exact whatever the hash collides on.
     """
     values = [F.col(c) for c in cols]
     hashed = df.withColumns({"_h1": F.xxhash64(*values), "_h2": F.xxhash64(F.lit(1), *values)})
     repeated = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= 2).select("_h1", "_h2"))
-    if has_at_most(repeated, max_broadcast_keys):
-        repeated = F.broadcast(repeated)
     return hashed.join(repeated, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
 
 

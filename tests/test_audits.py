@@ -128,8 +128,17 @@ def test_repeated_rows_is_exact(spark):
     rows = [("a", 1), ("a", 1), ("b", None), ("b", None), ("b", 2), (None, None), (None, None),
             ("c", 3)]
     df = spark.createDataFrame(rows, "x string, y int")
-    got = sorted(quality.repeated_rows(df, ["x", "y"]).collect(), key=str)
     want = sorted([r for r in df.collect() if rows.count(tuple(r)) >= 2], key=str)
-    assert got == want
-    assert sorted(quality.repeated_rows(df, ["x", "y"], max_broadcast_keys=0).collect(),
-                  key=str) == want
+    assert sorted(quality.repeated_rows(df, ["x", "y"]).collect(), key=str) == want
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        assert sorted(quality.repeated_rows(df, ["x", "y"]).collect(), key=str) == want
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
