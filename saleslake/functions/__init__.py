@@ -4,12 +4,14 @@ from saleslake.functions.sales import (
     all_null,
     clock,
     day_key,
-    decode_payload,
+    only_sale,
     encode_sale,
     format_sold_at,
     parse_sold_at,
+    sale_candidates,
     utc_day_text,
 )
 
-__all__ = ["all_null", "clock", "day_key", "decode_payload", "encode_sale", "format_sold_at",
+__all__ = ["all_null", "clock", "day_key", "encode_sale", "format_sold_at", "only_sale",
+           "sale_candidates",
            "parse_sold_at", "utc_day_text"]

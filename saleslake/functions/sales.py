@@ -63,18 +63,27 @@ def clock(at: datetime | Column | None) -> Column:
     return F.lit(at).cast("timestamp")
 
 
-def decode_payload(value: Column | str = "value") -> Column:
-    """Parse a JSON payload into the eleven typed sale fields (a struct).
-
-    Bytes are read as UTF-8.  A field that is missing, of another JSON type or out of range
-    is null; unknown keys are ignored; a payload that is null, empty, not JSON or not an
-    object gives all fields null.  The payload is parsed as the only element of a JSON
-    array, so text after the object's closing brace makes the whole payload invalid
-    instead of being ignored, still in a single parse.
+def sale_candidates(value: Column | str = "value") -> Column:
+    """Parse a JSON payload into an array of sale structs, the eleven typed fields each.
+
+    Bytes are read as UTF-8.  The payload is parsed as the only element of a JSON array,
+    so it decodes to exactly one struct only when it is a single JSON object: text after
+    the closing brace, a top-level array or several objects give another size, and null,
+    empty or invalid text gives null.  Within the object, a field that is missing, of
+    another JSON type or out of range is null and unknown keys are ignored.
     """
     text = _col(value).cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(SALE), STRICT_JSON)
-    return F.when(F.size(parsed) == 1, parsed[0])
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(SALE), STRICT_JSON)
+
+
+def only_sale(candidates: Column | str) -> Column:
+    """The decoded sale when the payload held exactly one object, else null.
+
+    It reads ``candidates`` twice, so pass a column that already holds the parsed array
+    rather than the parsing expression itself.
+    """
+    c = _col(candidates)
+    return F.when(F.size(c) == 1, c[0])
 
 
 def encode_sale(*fields: str) -> Column:

@@ -14,10 +14,11 @@ from saleslake.functions.sales import (
     all_null,
     clock,
     day_key,
-    decode_payload,
+    only_sale,
     encode_sale,
     format_sold_at,
     parse_sold_at,
+    sale_candidates,
 )
 from saleslake.operators.joins import lookup_join
 from saleslake.schemas import ASSEMBLED_SALE, BRONZE_FIELDS, SALE_FIELDS
@@ -80,12 +81,14 @@ def encode(sales: DataFrame) -> DataFrame:
 def decode(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The eleven typed sale fields of every message; malformed messages become null rows.
 
-    The parsed struct is spread into columns by ``inline`` over a one-element array, which
-    yields exactly one row per message (all null for an undecodable one).  Its generator
-    node also keeps later filters on decoded fields (such as "has an event time") above
-    the parse, so each payload is parsed once instead of once per filter and projection.
+    The payload is parsed once into its own column; the single sale is then spread into
+    columns by ``inline`` over a one-element array, which yields exactly one row per
+    message (all null for an undecodable one).  The generator node also keeps later
+    filters on decoded fields (such as "has an event time") above the parse, so no payload
+    is parsed twice.
     """
-    return messages.select(*keep, F.inline(F.array(decode_payload(value))))
+    parsed = messages.select(*keep, sale_candidates(value).alias("_sales"))
+    return parsed.select(*keep, F.inline(F.array(only_sale("_sales"))))
 
 
 def enrich(sales: DataFrame, ingested_at: datetime | Column | None = None) -> DataFrame:

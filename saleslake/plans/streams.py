@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.sales import day_key, decode_payload
+from saleslake.functions.sales import day_key
+from saleslake.operators.events import decode
 from saleslake.operators.windows import customer_windows
 from saleslake.plans.common import REPLAY_INGESTED_AT, catalog
 from saleslake.plans.dashboard import refresh, snapshot
@@ -191,8 +192,7 @@ def delivery_check(bronze_rows: DataFrame, messages: DataFrame) -> DataFrame:
     was lost or written twice.
     """
     stored = bronze_rows.groupBy("sale_day").agg(F.count(F.lit(1)).alias("rows"))
-    sent = (messages.select(day_key(decode_payload("value").getField("sold_at"))
-                            .alias("_day"))
+    sent = (decode(messages).select(day_key("sold_at").alias("_day"))
             .groupBy("_day").agg(F.count(F.lit(1)).alias("messages")))
     joined = stored.join(sent, stored["sale_day"].eqNullSafe(sent["_day"]), "left")
     return joined.select("sale_day", "rows", F.coalesce("messages", F.lit(0)).alias("messages"))
