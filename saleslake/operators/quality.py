@@ -63,7 +63,7 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """
     present = (messages.select("msg_partition", "msg_offset")
                .where(F.col("msg_offset").isNotNull())
-               .withColumn("_block", F.floor(F.col("msg_offset") / block)))
+               .withColumn("_block", F.expr(f"msg_offset div {int(block)}")))
     within = Window.partitionBy("msg_partition", "_block").orderBy("msg_offset")
     inner = (present.withColumn("_prev", F.lag("msg_offset").over(within))
              .where(F.col("msg_offset") > F.col("_prev") + 1)
