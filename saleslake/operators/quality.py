@@ -86,7 +86,7 @@ def lateness_histogram(messages: DataFrame) -> DataFrame:
     """How late messages arrive after their sale time, in six fixed buckets (all present)."""
     rows = decode(messages, keep=("published_at",)) \
         .select("published_at", parse_sold_at("sold_at").alias("event_time")) \
-        .where(F.col("event_time").isNotNull())
+        .where(F.col("event_time").isNotNull() & F.col("published_at").isNotNull())
     late = F.unix_micros("published_at") - F.unix_micros("event_time")
     second, minute, hour = 1_000_000, 60_000_000, 3_600_000_000
     bucket = (F.when(late < 0, "early").when(late < 10 * second, "0-10s")
