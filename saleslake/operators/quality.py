@@ -96,11 +96,12 @@ def lateness_histogram(messages: DataFrame) -> DataFrame:
     spark = messages.sparkSession
     domain = spark.createDataFrame([(b, i) for i, b in enumerate(LATENESS_BUCKETS)],
                                    "bucket string, _order int")
-    total = rows.select(F.count(F.lit(1)))
     full = domain.join(counts, "bucket", "left").fillna(0, ["messages"])
+    # The total is summed over the six bucket rows, so the messages are decoded only once.
+    total = F.sum("messages").over(Window.partitionBy())
     return (full.select("bucket", "messages",
-                        F.try_divide(F.col("messages").cast("double"), total.scalar())
-                        .alias("share"), "_order")
+                        F.try_divide(F.col("messages").cast("double"), total).alias("share"),
+                        "_order")
             .orderBy("_order").drop("_order"))
 
 
