@@ -7,6 +7,8 @@ import io
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from saleslake.operators import approx, quality
@@ -142,3 +144,18 @@ def test_repeated_rows_is_exact(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.dictionaries(st.integers(0, 3), st.sets(st.integers(0, 300), min_size=1, max_size=80),
+                       min_size=1, max_size=4),
+       st.sampled_from([1, 2, 3, 8, 64, 1 << 16]))
+def test_offset_gaps_any_blocks(spark, present, block):
+    rows = [(p, o, "v", None) for p, offs in present.items() for o in offs]
+    msgs = spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, value string, "
+                                       "published_at timestamp")
+    want = set()
+    for p, offs in present.items():
+        ordered = sorted(offs)
+        want |= {(p, a + 1, b - 1, b - a - 1) for a, b in zip(ordered, ordered[1:]) if b > a + 1}
+    assert {tuple(r) for r in quality.offset_gaps(msgs, block=block).collect()} == want
