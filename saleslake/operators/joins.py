@@ -28,7 +28,11 @@ DEFAULT_SALTS = 64
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads no more than ``rows + 1`` of them."""
+    """True when ``df`` has at most ``rows`` rows.
+
+    The count stops at ``rows + 1`` and, with no column needed, a Parquet scan answers it
+    from row counts instead of reading values.
+    """
     return df.limit(rows + 1).count() <= rows
 
 
