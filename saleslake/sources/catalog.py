@@ -14,16 +14,22 @@ from saleslake.sources.tables import Table
 
 
 class Catalog:
-    """The input tables under ``root``: ``<root>/<name>.parquet``."""
+    """The input tables under ``root``: ``<root>/<name><suffix>``.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    The default suffix matches single-file tables such as ``orders.parquet``; pass
+    ``suffix=""`` for a lake that keeps one folder per table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 suffix: str | None = None):
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.suffix = f".{fmt}" if suffix is None else suffix
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.{self.fmt}"
+        return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str) -> Table:
         return Table(self.path(name), TABLES[name], self.fmt)

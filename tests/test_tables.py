@@ -88,3 +88,15 @@ def test_streamed_silver_is_batch_silver_of_closed_windows(spark, cuts):
     expected = customer_windows(bronze).where(F.col("window_end") <= F.lit(closed))
     got = target.read(spark)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_catalog_reads_folder_tables(spark, tables):
+    from saleslake.sources.catalog import Catalog
+
+    lake = tempfile.mkdtemp(prefix="lake-")
+    spark.read.parquet(f"{tables}/product_catalog.parquet").write.parquet(
+        f"{lake}/product_catalog")
+    folders = Catalog(spark, lake, suffix="")
+    assert folders.read("product_catalog").count() == \
+        Catalog(spark, tables).read("product_catalog").count()
+    assert folders.stream("product_catalog").isStreaming
