@@ -16,7 +16,7 @@ from saleslake.sources.tables import Table
 class Catalog:
     """The input tables under ``root``: ``<root>/<name><suffix>``.
 
-    The default suffix matches single-file tables such as ``orders.parquet``; pass
+    The default suffix matches single-file tables such as ``order_lines.parquet``; pass
     ``suffix=""`` for a lake that keeps one folder per table.
     """
 
