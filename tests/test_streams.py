@@ -117,3 +117,17 @@ def test_text_topic_round_trip_and_stop_all(spark):
     rows = sorted(bronze.read(spark).collect(), key=lambda r: r.sale_id)
     assert [(r.sale_id, r.event_time, r.category) for r in rows] == [
         (1, datetime(2024, 3, 1, 10), "Déco"), (2, None, "Déco")]
+
+
+def test_rate_limited_bronze_run_takes_several_batches(spark, tables):
+    run = tempfile.mkdtemp(prefix="rate-limit-")
+    messages = spark.read.parquet(f"{tables}/sale_messages.parquet")
+    for n, part in enumerate(messages.randomSplit([1.0, 1.0, 1.0], seed=7)):
+        part.coalesce(1).write.parquet(f"{run}/topic/{n}")
+    source = read_messages(spark, f"{run}/topic/*", fmt="parquet", streaming=True,
+                           maxFilesPerTrigger="1")
+    bronze = bronze_table(f"{run}/bronze")
+    report = run_until_done(start_bronze(source, bronze, f"{run}/ck", datetime(2025, 7, 5),
+                                         trigger=AVAILABLE_NOW))
+    assert report.batches == 3 and report.input_rows == messages.count()
+    assert bronze.read(spark).count() == messages.count()
