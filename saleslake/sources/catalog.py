@@ -17,7 +17,8 @@ class Catalog:
     """The input tables under ``root``: ``<root>/<name><suffix>``.
 
     The default suffix matches single-file tables such as ``order_lines.parquet``; pass
-    ``suffix=""`` for a lake that keeps one folder per table.
+    ``suffix=""`` for a lake that keeps one folder per table.  Opening a catalog pins the
+    session time zone to UTC, the zone every time in the tables is in.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
