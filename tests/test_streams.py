@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from saleslake.operators.events import encode
+from saleslake.plans.streams import late_rows_by_run
 from saleslake.schemas import BRONZE, QUARANTINE
 from saleslake.sources import publish, read_messages
 from saleslake.sources.tables import Table, bronze_table, silver_table
@@ -131,3 +136,47 @@ def test_rate_limited_bronze_run_takes_several_batches(spark, tables):
                                          trigger=AVAILABLE_NOW))
     assert report.batches == 3 and report.input_rows == messages.count()
     assert bronze.read(spark).count() == messages.count()
+
+
+WITH_RUN = StructType([*BRONZE.fields, StructField("run", IntegerType())])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.integers(min_value=0, max_value=3600), min_size=1, max_size=12),
+                min_size=2, max_size=3))
+def test_streamed_runs_follow_the_late_row_rule(spark, runs):
+    """Out-of-order deliveries, one run each: Silver and the drop counts follow the rule."""
+    start = datetime(2024, 3, 1, 10)
+    folder = tempfile.mkdtemp(prefix="late-rule-")
+    target = silver_table(f"{folder}/silver")
+    kept, seen, rows, dropped = [], [], [], {}
+    for n, seconds in enumerate(runs):
+        times = [start + timedelta(seconds=s) for s in seconds]
+        limit = max(seen) - timedelta(minutes=10) if seen else None
+        ends = [t.replace(second=0) + timedelta(minutes=1) for t in times]
+        survivors = [t for t, end in zip(times, ends) if limit is None or end > limit]
+        dropped[n] = len(times) - len(survivors)
+        kept += survivors
+        seen += times
+        batch = [(i, 1, 1, t.strftime("%Y-%m-%d %H:%M:%S"), 1, 1.0, "Ana", "p", "c", "FR",
+                  "Premium", t, datetime(2024, 3, 2), "2024-03-01", n)
+                 for i, t in enumerate(times)]
+        df = spark.createDataFrame(batch, WITH_RUN)
+        rows.append(df)
+        df.drop("run").write.parquet(f"{folder}/landing/{n}")
+        source = spark.readStream.schema(BRONZE).parquet(f"{folder}/landing/*")
+        run_until_done(start_silver(source, target, f"{folder}/checkpoint",
+                                    trigger=AVAILABLE_NOW))
+    closed = max(seen) - timedelta(minutes=10)
+    want = {}
+    for t in kept:
+        window = t.replace(second=0)
+        if window + timedelta(minutes=1) <= closed:
+            want[window] = want.get(window, 0) + 1
+    got = {r.window_start: r.purchases for r in target.read(spark).collect()}
+    assert got == want
+    everything = rows[0]
+    for df in rows[1:]:
+        everything = everything.unionByName(df)
+    counted = {r._run: r.dropped for r in late_rows_by_run(everything, "run").collect()}
+    assert counted == dropped
