@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--window", default=WINDOW)
     s.add_argument("--lateness", default=LATENESS)
     s.add_argument("--state-partitions", type=int)
+    s.add_argument("--state-store", choices=["rocksdb", "memory"])
     s.add_argument("--available-now", action="store_true")
 
     d = sub.add_parser("dashboard", help="write the five reports from one Silver snapshot")
@@ -87,7 +88,8 @@ def main(argv: list[str] | None = None) -> None:
         query = start_silver(bronze.stream(spark), silver_table(args.silver, args.fmt),
                              args.checkpoint, size=args.window, lateness=args.lateness,
                              trigger=trigger, query_name="silver",
-                             state_partitions=args.state_partitions)
+                             state_partitions=args.state_partitions,
+                             state_store=args.state_store)
     elif args.job == "dashboard":
         silver = snapshot(silver_table(args.silver, args.fmt).read(spark))
         for name, report in refresh(silver, args.as_of).items():

@@ -49,35 +49,53 @@ def start_bronze(messages: DataFrame, bronze: Table, checkpoint: str,
 def start_silver(bronze_rows: DataFrame, silver: Table, checkpoint: str, size: str = WINDOW,
                  lateness: str = LATENESS, loyal_at: int = LOYAL_AT, slide: str | None = None,
                  trigger: dict | None = None, query_name: str | None = None,
-                 state_partitions: int | None = None) -> StreamingQuery:
+                 state_partitions: int | None = None,
+                 state_store: str | None = None) -> StreamingQuery:
     """Roll streamed Bronze rows into Silver windows, each appended once it has closed.
 
     ``state_partitions`` is the number of state store partitions (default: the cluster's
     total cores).  A stateful query keeps the number it first started with for the life of
     its checkpoint, so it is chosen here rather than inherited from whatever the session's
     shuffle setting happens to be; every micro-batch opens one store per partition.
+    ``state_store="rocksdb"`` keeps the open windows in RocksDB on local disk instead of
+    the executor heap (default: the session's setting), also fixed by the first start.
     """
     rows = customer_windows(bronze_rows, size=size, slide=slide, lateness=lateness,
                             loyal_at=loyal_at)
     spark = bronze_rows.sparkSession
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    with _shuffle_partitions(spark, parts):
+    settings = {"spark.sql.shuffle.partitions":
+                str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if state_store:
+        settings[STATE_STORE_KEY] = STATE_STORES[state_store]
+    with _starting_with(spark, settings):
         return silver.append_stream(rows, checkpoint, trigger, query_name)
 
 
+# State store implementations by short name.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORES = {
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "memory": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+}
+
+
 @contextmanager
-def _shuffle_partitions(spark, partitions: int):
-    """Start queries with ``partitions`` shuffle partitions; the session keeps its own value.
+def _starting_with(spark, settings: dict[str, str]):
+    """Start queries with these settings; the session keeps its own values.
 
     A streaming query takes a copy of the session's settings when it starts.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_quarantine(messages: DataFrame, quarantine_table: Table, checkpoint: str,

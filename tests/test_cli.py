@@ -26,7 +26,8 @@ def test_jobs_from_the_command_line(spark):
     assert bronze_table(f"{root}/bronze").read(spark).count() == 16
 
     main(["silver", "--bronze", f"{root}/bronze", "--silver", f"{root}/silver",
-          "--checkpoint", f"{root}/ck-silver", "--available-now", "--state-partitions", "2"])
+          "--checkpoint", f"{root}/ck-silver", "--available-now", "--state-partitions", "2",
+          "--state-store", "rocksdb"])
     # The watermark (10:14 minus 10 minutes) has closed the windows ending by 10:04.
     silver = silver_table(f"{root}/silver").read(spark)
     assert silver.count() == 4 and silver.agg({"purchases": "sum"}).first()[0] == 4
