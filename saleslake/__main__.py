@@ -33,6 +33,8 @@ from saleslake.streaming.jobs import (
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="saleslake", description=__doc__.split("\n\n")[0])
     p.add_argument("--fmt", default="parquet", help="table format (parquet or delta)")
+    p.add_argument("--day-folders", action="store_true",
+                   help="Bronze keeps dated keys in their own folders and all others in one")
     sub = p.add_subparsers(dest="job", required=True)
 
     b = sub.add_parser("bronze", help="decode every message into Bronze")
@@ -81,10 +83,12 @@ def main(argv: list[str] | None = None) -> None:
         messages = read_messages(spark, args.source, fmt=args.source_format, streaming=True,
                                  servers=args.servers, topic=args.topic,
                                  starting_offsets=args.starting_offsets, **options)
-        query = start_bronze(messages, bronze_table(args.bronze, args.fmt), args.checkpoint,
+        query = start_bronze(messages, bronze_table(args.bronze, args.fmt,
+                                                    day_folders=args.day_folders),
+                             args.checkpoint,
                              trigger=trigger, query_name="bronze")
     elif args.job == "silver":
-        bronze = bronze_table(args.bronze, args.fmt)
+        bronze = bronze_table(args.bronze, args.fmt, day_folders=args.day_folders)
         query = start_silver(bronze.stream(spark), silver_table(args.silver, args.fmt),
                              args.checkpoint, size=args.window, lateness=args.lateness,
                              trigger=trigger, query_name="silver",
@@ -96,7 +100,8 @@ def main(argv: list[str] | None = None) -> None:
             report.write.mode("errorifexists").format(args.fmt).save(f"{args.out}/{name}")
         return
     else:
-        replay(spark, bronze_table(args.bronze, args.fmt), args.days,
+        replay(spark, bronze_table(args.bronze, args.fmt, day_folders=args.day_folders),
+               args.days,
                silver_table(args.out, args.fmt))
         return
 

@@ -20,6 +20,19 @@ from saleslake.schemas import BRONZE, BRONZE_EVOLVED, SILVER
 
 _GLOB = re.compile(r"[*?\[\]{}]")
 
+# The folder layout that keeps every day key exact: a key shaped like a date names its own
+# folder, every other key (junk, empty or null) shares one folder, and the key itself is
+# stored in the data files.
+DAY_FOLDER = "day_folder"
+OTHER_DAYS = "other"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def day_folder(sale_day: Column | str = "sale_day") -> Column:
+    """The folder of a day key: the key when shaped ``yyyy-MM-dd``, else the shared folder."""
+    c = F.col(sale_day) if isinstance(sale_day, str) else sale_day
+    return F.when(c.rlike(DATE_SHAPE), c).otherwise(F.lit(OTHER_DAYS))
+
 
 def stream_path(path: str) -> str:
     """A path a file stream can watch.
@@ -55,6 +68,7 @@ class Table:
     schema: T.StructType
     fmt: str = "parquet"
     partition_by: tuple[str, ...] = field(default_factory=tuple)
+    day_folders: bool = False
 
     # -- batch ---------------------------------------------------------------------------
     def read(self, spark: SparkSession, days: Sequence[str] | None = None,
@@ -66,26 +80,41 @@ class Table:
         """
         reader = spark.read.format(self.fmt).options(**options)
         if self.fmt != "delta":
-            reader = reader.schema(self.schema)
+            reader = reader.schema(self._stored_schema())
         df = reader.load(self.path)
         if days is not None:
-            wanted = [d for d in days if d]
-            keep = F.col("sale_day").isin(wanted)
-            if len(wanted) < len(days):
-                keep = keep | F.col("sale_day").isNull()
-            df = df.where(keep)
+            df = df.where(self._folders_of(days))
         df = self._declared(df)
         return df.where(F.col("sale_day").isin(list(days))) if days is not None else df
 
+    def _stored_schema(self) -> T.StructType:
+        if not self.day_folders:
+            return self.schema
+        return T.StructType([*self.schema.fields, T.StructField(DAY_FOLDER, T.StringType())])
+
+    def _folders_of(self, days: Sequence[str]) -> Column:
+        """A filter on the partition column alone that keeps the folders of ``days``."""
+        if self.day_folders:
+            shaped = [d for d in days if re.match(DATE_SHAPE, d)]
+            folders = shaped + ([OTHER_DAYS] if len(shaped) < len(days) else [])
+            return F.col(DAY_FOLDER).isin(folders)
+        wanted = [d for d in days if d]
+        keep = F.col("sale_day").isin(wanted)
+        return keep | F.col("sale_day").isNull() if len(wanted) < len(days) else keep
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """Rows as written: with the folder column when the table keeps day folders."""
+        return df.withColumn(DAY_FOLDER, day_folder()) if self.day_folders else df
+
     def _declared(self, df: DataFrame) -> DataFrame:
         """Columns in declared order (partition columns come back last from a scan)."""
-        if self.partition_by == ("sale_day",):
+        if self.partition_by == ("sale_day",) and not self.day_folders:
             df = restore_day(df)
         return df.select(*self.schema.fieldNames()) if self.fmt != "delta" else df
 
     def create(self, spark: SparkSession) -> "Table":
         """Create the table empty if it is absent.  Existing data is never overwritten."""
-        empty = spark.createDataFrame([], self.schema)
+        empty = self._stored(spark.createDataFrame([], self.schema))
         writer = empty.write.format(self.fmt).mode("ignore")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -94,7 +123,7 @@ class Table:
 
     def append(self, df: DataFrame, merge_schema: bool = False) -> "Table":
         """Append a batch of rows.  New trailing columns are an additive schema change."""
-        writer = df.write.format(self.fmt).mode("append")
+        writer = self._stored(df).write.format(self.fmt).mode("append")
         if merge_schema and self.fmt == "delta":
             writer = writer.option("mergeSchema", "true")
         if self.partition_by:
@@ -111,13 +140,13 @@ class Table:
         """Existing rows, then every later append, as a streaming DataFrame."""
         reader = spark.readStream.format(self.fmt).options(**options)
         if self.fmt != "delta":
-            reader = reader.schema(self.schema)
+            reader = reader.schema(self._stored_schema())
         return self._declared(reader.load(stream_path(self.path)))
 
     def append_stream(self, df: DataFrame, checkpoint: str, trigger: dict | None = None,
                       query_name: str | None = None) -> StreamingQuery:
         """Start a query that appends each micro-batch; the checkpoint makes it exactly-once."""
-        writer = (df.writeStream.format(self.fmt).outputMode("append")
+        writer = (self._stored(df).writeStream.format(self.fmt).outputMode("append")
                   .option("checkpointLocation", checkpoint))
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -128,9 +157,18 @@ class Table:
         return writer.start(self.path)
 
 
-def bronze_table(path: str, fmt: str = "parquet", evolved: bool = False) -> Table:
-    """Bronze: one row per message, partitioned by the day key."""
-    return Table(path, BRONZE_EVOLVED if evolved else BRONZE, fmt, ("sale_day",))
+def bronze_table(path: str, fmt: str = "parquet", evolved: bool = False,
+                 day_folders: bool = False) -> Table:
+    """Bronze: one row per message, partitioned by the day key.
+
+    With ``day_folders`` the partition column is ``day_folder`` instead: keys shaped like
+    a date get their own folder and all others share one, so junk keys cannot multiply
+    folders, and the exact key is kept in the data files.
+    """
+    schema = BRONZE_EVOLVED if evolved else BRONZE
+    if day_folders:
+        return Table(path, schema, fmt, (DAY_FOLDER,), day_folders=True)
+    return Table(path, schema, fmt, ("sale_day",))
 
 
 def silver_table(path: str, fmt: str = "parquet") -> Table:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import re
 import tempfile
+from pathlib import Path
 from datetime import datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings
@@ -100,3 +103,41 @@ def test_catalog_reads_folder_tables(spark, tables):
     assert folders.read("product_catalog").count() == \
         Catalog(spark, tables).read("product_catalog").count()
     assert folders.stream("product_catalog").isStreaming
+
+
+def test_day_folder_layout_keeps_every_key_exact(spark):
+    odd = str(Path(os.environ["TEST_DATA_DIR"]) / "odd")
+    rows = spark.read.schema(BRONZE).parquet(f"{odd}/bronze_sales.parquet")
+    folder = tempfile.mkdtemp(prefix="day-folders-")
+    bronze = bronze_table(f"{folder}/bronze", day_folders=True)
+    bronze.append(rows)
+    back = bronze.read(spark)
+    assert back.columns == BRONZE.fieldNames()
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+    folders = {p.name for p in Path(f"{folder}/bronze").iterdir() if p.is_dir()}
+    assert all(re.match(r"^day_folder=([0-9]{4}-[0-9]{2}-[0-9]{2}|other)$", f) for f in folders)
+
+    days = ["2025-06-10", "N/A", ""]
+    picked = bronze.read(spark, days=days)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        picked.explain("formatted")
+    assert "PartitionFilters: [day_folder#" in out.getvalue()
+    assert "IN (2025-06-10,other)]" in out.getvalue()
+    want = rows.where(F.col("sale_day").isin(days))
+    assert picked.exceptAll(want).count() == 0 and want.exceptAll(picked).count() == 0
+
+
+def test_day_folder_layout_from_a_stream(spark, tables):
+    from saleslake.operators.events import to_bronze
+    from saleslake.sources import read_messages
+    from saleslake.streaming import start_bronze
+
+    folder = tempfile.mkdtemp(prefix="day-folders-stream-")
+    at = datetime(2025, 7, 5)
+    source = read_messages(spark, f"{tables}/sale_messages.parquet", streaming=True)
+    bronze = bronze_table(f"{folder}/bronze", day_folders=True)
+    run_until_done(start_bronze(source, bronze, f"{folder}/ck", at, trigger=AVAILABLE_NOW))
+    want = to_bronze(spark.read.parquet(f"{tables}/sale_messages.parquet"), at)
+    got = bronze.read(spark)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
