@@ -40,3 +40,20 @@ def test_jobs_from_the_command_line(spark):
     main(["replay", "--bronze", f"{root}/bronze", "--out", f"{root}/repair",
           "--days", "2024-03-01"])
     assert silver_table(f"{root}/repair").read(spark).count() == 15
+
+
+def test_day_folder_layout_across_commands(spark):
+    root = tempfile.mkdtemp(prefix="cli-folders-")
+    # Made-up sales: one on a dated day, one whose sale time is junk.
+    sales = [(1, 1, 9, "2024-03-01 10:00:00", 1, 5.0, "Ana", "Lamp", "Déco", "FR", "Premium"),
+             (2, 1, 9, "N/A", 1, 7.0, "Ana", "Lamp", "Déco", "FR", "Premium")]
+    publish(encode(spark.createDataFrame(sales, ASSEMBLED_SALE)), f"{root}/topic")
+    main(["--day-folders", "bronze", "--source", f"{root}/topic", "--bronze", f"{root}/bronze",
+          "--checkpoint", f"{root}/ck-bronze", "--available-now"])
+    bronze = bronze_table(f"{root}/bronze", day_folders=True)
+    assert sorted(r.sale_day for r in bronze.read(spark).collect()) == ["2024-03-01", "N/A"]
+    main(["--day-folders", "silver", "--bronze", f"{root}/bronze", "--silver",
+          f"{root}/silver", "--checkpoint", f"{root}/ck-silver", "--available-now"])
+    main(["--day-folders", "replay", "--bronze", f"{root}/bronze", "--out", f"{root}/repair",
+          "--days", "2024-03-01"])
+    assert silver_table(f"{root}/repair").read(spark).count() == 1
