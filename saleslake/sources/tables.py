@@ -88,6 +88,7 @@ class Table:
         return df.where(F.col("sale_day").isin(list(days))) if days is not None else df
 
     def _stored_schema(self) -> T.StructType:
+        """The schema of the stored rows: the declared one, plus the folder column if any."""
         if not self.day_folders:
             return self.schema
         return T.StructType([*self.schema.fields, T.StructField(DAY_FOLDER, T.StringType())])
@@ -100,7 +101,9 @@ class Table:
             return F.col(DAY_FOLDER).isin(folders)
         wanted = [d for d in days if d]
         keep = F.col("sale_day").isin(wanted)
-        return keep | F.col("sale_day").isNull() if len(wanted) < len(days) else keep
+        if len(wanted) < len(days):
+            keep = keep | F.col("sale_day").isNull()
+        return keep
 
     def _stored(self, df: DataFrame) -> DataFrame:
         """Rows as written: with the folder column when the table keeps day folders."""
