@@ -12,8 +12,9 @@ remains at the end of a task goes into sequences whose lengths are powers of two
 from __future__ import annotations
 
 import os
-import re
+import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +22,106 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.llm import textarrays as ta
 from saleslake.llm.tables import read
 
 SEQUENCE_TOKENS = 4096
 MAX_SEGMENTS = 128
 END_ID = 2
 # Texts that wait for a place at a time, and words whose ids a task remembers.
-WAITING = 1024
-REMEMBERED_WORDS = 500_000
+WAITING = 512
+REMEMBERED_WORDS = 3_000_000
 
 SCHEMA = ("id long, start long, length long, ids binary, doc_tokens long, loss_tokens long, "
           "sequence_id long, offset long")
 
-# A comma or full stop between a small letter and white space is a token of its own.
-_MARK = re.compile(rb"[,.](?<=[a-z][,.])(?=[ \n])")
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+LETTER, MARK = np.zeros(256, bool), np.zeros(256, bool)
+LETTER[97:123] = True
+MARK[[ord(c) for c in string.punctuation]] = True
+END_OF_WORD = "</w>"
 
 
 class WordTokenizer:
-    """Token ids of whole texts as little-endian 32-bit bytes, remembered word by word.
+    """Token ids of whole texts, looked up word by word.
 
-    For vocabularies that treat white space as a border between words and ignore case.
+    For vocabularies that treat white space as a border between words and marks after letters
+    as words of their own, ignore case and mark the last token of each word.  The ids of known
+    words lie in flat arrays under the words' sorted hashes, so a worker can remember millions.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        # Text with a special token's brackets keeps its case: those tokens are exact.
-        split = [(_MARK.sub(rb" \g<0>", t.lower()) if b"<|" not in t else t).replace(b"\n", b" ").split(b" ")
-                 for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[k for token, k in vocabulary.items() if token.endswith(END_OF_WORD)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.codes = np.zeros(0, np.uint64)
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """One array of ids for each text of a group of texts."""
+        low = LOWER[data]
+        marks = np.flatnonzero(LETTER[low[:-1]] & MARK[low[1:]]) + 1
+        w = ta.words(low, np.sort(np.concatenate([offsets, marks])))
+        codes, sample, word = np.unique(w.code, return_index=True, return_inverse=True)
+        if len(self.codes) > REMEMBERED_WORDS:
+            self.forget()
+        place = np.searchsorted(self.codes, codes)
+        known = place < len(self.codes)
+        known[known] = self.codes[place[known]] == codes[known]
+        if not known.all():
+            raw, new = low.tobytes(), sample[~known]
+            self._learn(codes[~known], [raw[a:b] for a, b in zip(w.start[new].tolist(), w.end[new].tolist())])
+            place = np.searchsorted(self.codes, codes)
+        place = place[word]
+        count = self.count[place]
+        before = np.cumsum(count) - count
+        ids = self.ids[np.repeat(self.first[place] - before, count) + np.arange(count.sum())]
+        ends = np.concatenate([before, [len(ids)]])[np.searchsorted(w.start, offsets)]
+        out = [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        raw = data.tobytes()
+        if b"<|" in raw:  # special tokens are exact strings, so such a text is taken as it is
+            for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+                if b"<|" in raw[a:b]:
+                    out[k] = np.array(self.tokenizer.encode(raw[a:b].decode(), add_special_tokens=False).ids,
+                                      np.uint32)
+        return out
+
+    def _learn(self, codes: np.ndarray, new: list[bytes]) -> None:
+        """Add words, given in order of their hashes."""
+        found: dict[bytes, np.ndarray] = {}
+        plain = [w for w in new if w.isalpha() or w.decode().isalpha()]
+        for at in range(0, len(plain), 100):
+            group = plain[at:at + 100]
+            ids = np.array(self.tokenizer.encode(b" ".join(group).decode(), add_special_tokens=False).ids, np.uint32)
+            ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+            if len(ends) == len(group):  # one closing token a word, so the ids can be told apart
+                found.update(zip(group, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        other = [w for w in new if w not in found]
+        for at in range(0, len(other), 1000):
+            part = other[at:at + 1000]
+            made = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
+            found.update(zip(part, (np.array(e.ids, np.uint32) for e in made)))
+        ids = [found[w] for w in new]
+        count = np.array([len(x) for x in ids], np.int64)
+        at = np.searchsorted(self.codes, codes)
+        self.codes = np.insert(self.codes, at, codes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(count) - count)
+        self.count = np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, *ids])
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, with the words it remembers."""
+    return WordTokenizer(path)
 
 
 class Packer:
@@ -73,7 +134,7 @@ class Packer:
         self.texts: list[tuple | None] = [None] * (waiting + 1)
         self.free = list(range(waiting, -1, -1))
 
-    def add(self, key, ids: bytes, prompt: int = 0) -> Iterator[tuple]:
+    def add(self, key, ids: np.ndarray, prompt: int = 0) -> Iterator[tuple]:
         """Take a text whose first ``prompt`` tokens bear no loss."""
         slot = self.free.pop()
         self.texts[slot] = key, ids, 0, prompt
@@ -88,7 +149,7 @@ class Packer:
 
     def _measure(self, slot: int) -> None:
         _, ids, at, prompt = self.texts[slot]
-        tokens = len(ids) // 4 - at
+        tokens = len(ids) - at
         self.demand[slot] = tokens, tokens > 0, tokens - max(0, prompt - at)
         if not tokens:
             self.texts[slot] = None
@@ -97,7 +158,7 @@ class Packer:
     def _take(self, slot: int, tokens: int, offset: int) -> tuple:
         key, ids, at, prompt = self.texts[slot]
         bearing = tokens - min(tokens, max(0, prompt - at))
-        row = key, at, ids[4 * at:4 * (at + tokens)], len(ids) // 4, bearing, self.sequence, offset
+        row = key, at, ids[at:at + tokens], len(ids), bearing, self.sequence, offset
         self.texts[slot] = key, ids, at + tokens, prompt
         self._measure(slot)
         return row
@@ -130,20 +191,22 @@ def _pack_batches(path: str, tokens: int, segments: int, loss: int, has_prompt:
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
 
     def rows(packer: Packer, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        tokenize, end = WordTokenizer(path), np.array([END_ID], "<u4").tobytes()
-        plain = lambda column: [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+        tokenize, end = word_tokenizer(path), np.array([END_ID], np.uint32)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids = tokenize(plain(part.column(1)))
-                prompts = tokenize(plain(part.column(2))) if has_prompt else [b""] * len(ids)
-                for key, prompt, text in zip(part.column(0).to_pylist(), prompts, ids):
-                    yield from packer.add(key, prompt + text + end, len(prompt) // 4)
+            data, offsets = ta.text_bytes(batch.column(1))
+            keys = batch.column(0).to_pylist()
+            for a, b in ta.groups(offsets):
+                prompts = [end[:0]] * (b - a)
+                if has_prompt:
+                    prompts = tokenize(*ta.text_bytes(batch.column(2).slice(a, b - a)))
+                texts = tokenize(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                for key, prompt, text in zip(keys[a:b], prompts, texts):
+                    yield from packer.add(key, np.concatenate([prompt, text, end]), len(prompt))
         yield from packer.finish()
 
     def batched(made: list[tuple]) -> pa.RecordBatch:
         key, start, ids, total, bearing, sequence, offset = zip(*made)
-        columns = key, start, [len(x) // 4 for x in ids], ids, total, bearing, sequence, offset
+        columns = key, start, [len(x) for x in ids], [x.astype("<u4").tobytes() for x in ids], total, bearing, sequence, offset
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,7 +94,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
         edge = np.diff(inside)
         opens, closes = edge[:-1] == 1, edge[1:] == -1
         cuts = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, stop)] - at
-        cuts = np.unique(cuts)
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         cuts = cuts[inside[cuts + 1].astype(bool) & inside[cuts].astype(bool)]
         opens[cuts], closes[cuts - 1] = True, True
         first, last = np.flatnonzero(opens), np.flatnonzero(closes) + 1
