@@ -20,12 +20,12 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
 _rng = np.random.Generator(np.random.PCG64(20240607))
-_BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of an odd base modulo 2**64, and their inverses."""
     if len(_POWERS.get("up", ())) <= n:
         inverse = pow(_BASE, -1, 2**64)
@@ -98,9 +98,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
         cuts = cuts[inside[cuts + 1].astype(bool) & inside[cuts].astype(bool)]
         opens[cuts], closes[cuts - 1] = True, True
         first, last = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        up, down = _powers(max(CHUNK, len(piece)))
+        up, down = powers(max(CHUNK, len(piece)))
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[piece] * up[:len(piece)], out=sums[1:])
+        np.cumsum(BYTE_CODE[piece] * up[:len(piece)], out=sums[1:])
         codes.append(mixed((sums[last] - sums[first]) * down[first]))
         starts.append(first + at)
         ends.append(last + at)
