@@ -12,9 +12,9 @@ resume.  Paths should be on storage shared by all executors.
 from __future__ import annotations
 
 import argparse
-from datetime import datetime
+from datetime import datetime, timezone
 
-from saleslake.plans.dashboard import refresh, snapshot
+from saleslake.plans.dashboard import refresh
 from saleslake.plans.silver import replay
 from saleslake.session import builder
 from saleslake.sources.messages import read_messages
@@ -39,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
 
     b = sub.add_parser("bronze", help="decode every message into Bronze")
     b.add_argument("--source", help="message folder (text or parquet); omit for Kafka")
-    b.add_argument("--source-format", default="text", choices=["text", "parquet", "kafka"])
+    b.add_argument("--source-format", choices=["text", "parquet", "kafka"],
+                   help="default: text with --source, else kafka")
     b.add_argument("--servers", help="Kafka bootstrap servers")
     b.add_argument("--topic", help="Kafka topic")
     b.add_argument("--starting-offsets", default="latest", help="Kafka start position")
@@ -60,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     d = sub.add_parser("dashboard", help="write the five reports from one Silver snapshot")
     d.add_argument("--silver", required=True)
-    d.add_argument("--out", required=True, help="new folder for the report tables")
+    d.add_argument("--out", required=True, help="folder for the reports; each refresh adds a folder")
     d.add_argument("--as-of", type=datetime.fromisoformat, help="reporting instant (UTC)")
 
     r = sub.add_parser("replay", help="recompute Silver for some day keys")
@@ -76,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     trigger = AVAILABLE_NOW if getattr(args, "available_now", False) else None
 
     if args.job == "bronze":
+        args.source_format = args.source_format or ("text" if args.source else "kafka")
         options = {}
         if args.max_per_trigger:
             key = "maxOffsetsPerTrigger" if args.source_format == "kafka" else "maxFilesPerTrigger"
@@ -95,9 +97,10 @@ def main(argv: list[str] | None = None) -> None:
                              state_partitions=args.state_partitions,
                              state_store=args.state_store)
     elif args.job == "dashboard":
-        silver = snapshot(silver_table(args.silver, args.fmt).read(spark))
+        silver = silver_table(args.silver, args.fmt).read(spark)
+        refreshed = f"{args.out}/refreshed={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
         for name, report in refresh(silver, args.as_of).items():
-            report.write.mode("errorifexists").format(args.fmt).save(f"{args.out}/{name}")
+            report.write.format(args.fmt).save(f"{refreshed}/{name}")
         return
     else:
         replay(spark, bronze_table(args.bronze, args.fmt, day_folders=args.day_folders),

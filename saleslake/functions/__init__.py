@@ -4,6 +4,7 @@ from saleslake.functions.sales import (
     all_null,
     clock,
     day_key,
+    fields_not_text,
     only_sale,
     encode_sale,
     format_sold_at,
@@ -12,6 +13,6 @@ from saleslake.functions.sales import (
     utc_day_text,
 )
 
-__all__ = ["all_null", "clock", "day_key", "encode_sale", "format_sold_at", "only_sale",
+__all__ = ["all_null", "clock", "day_key", "encode_sale", "fields_not_text", "format_sold_at", "only_sale",
            "sale_candidates",
            "parse_sold_at", "utc_day_text"]

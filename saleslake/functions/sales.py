@@ -17,11 +17,17 @@ from saleslake.schemas import SALE, SALE_FIELDS
 
 # Text layouts of a sale time: the producer's plain UTC layout and ISO-8601 with an offset.
 SOLD_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-SOLD_AT_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# Seconds and their fraction may be absent.
+SOLD_AT_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
 DAY_FORMAT = "yyyy-MM-dd"
 
 # JSON parser options: standard JSON only (no single quotes, no bare NaN or Infinity).
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Parsed behind every payload: if it does not come back as the second element, the payload
+# closed the array itself and has text after its object.
+END_MARK = -2147483648
+TEXT_FIELDS = [f.name for f in SALE.fields if isinstance(f.dataType, T.StringType)]
+NOT_TEXT = rf'"({"|".join(TEXT_FIELDS)})"\s*:\s*(?!null|"|\s)'
 
 
 def _col(c: Column | str) -> Column:
@@ -66,14 +72,14 @@ def clock(at: datetime | Column | None) -> Column:
 def sale_candidates(value: Column | str = "value") -> Column:
     """Parse a JSON payload into an array of sale structs, the eleven typed fields each.
 
-    Bytes are read as UTF-8.  The payload is parsed as the only element of a JSON array,
-    so it decodes to exactly one struct only when it is a single JSON object: text after
-    the closing brace, a top-level array or several objects give another size, and null,
-    empty or invalid text gives null.  Within the object, a field that is missing, of
-    another JSON type or out of range is null and unknown keys are ignored.
+    Bytes are read as UTF-8.  The payload is parsed as the first element of a JSON array
+    that ends with a mark, so it is a single JSON object exactly if the mark comes second:
+    text after the closing brace, a top-level array or several objects give another array,
+    and null, empty or invalid text gives null.  Within the object, a field that is missing
+    or out of range is null and unknown keys are ignored.
     """
     text = _col(value).cast("string")
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(SALE), STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"sale_id":{END_MARK}}}]')), T.ArrayType(SALE), STRICT_JSON)
 
 
 def only_sale(candidates: Column | str) -> Column:
@@ -83,7 +89,19 @@ def only_sale(candidates: Column | str) -> Column:
     rather than the parsing expression itself.
     """
     c = _col(candidates)
-    return F.when(F.size(c) == 1, c[0])
+    return F.when((F.size(c) == 2) & (c[1]["sale_id"] == END_MARK), c[0])
+
+
+def fields_not_text(value: Column | str = "value") -> Column:
+    """Names of the text fields whose JSON value is a number, boolean, object or array.
+
+    The JSON parser would keep such a value as its text.  Null unless the payload looks like
+    it holds one, so ordinary payloads are not parsed again.
+    """
+    text = _col(value).cast("string")
+    kind = lambda name: F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    return F.when(text.rlike(NOT_TEXT), F.array_compact(F.array(
+        *[F.when(kind(name) != "STRING", F.lit(name)) for name in TEXT_FIELDS])))
 
 
 def encode_sale(*fields: str) -> Column:

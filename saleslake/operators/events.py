@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.sales import (
+    TEXT_FIELDS,
     all_null,
     clock,
     day_key,
-    only_sale,
     encode_sale,
+    fields_not_text,
     format_sold_at,
+    only_sale,
     parse_sold_at,
     sale_candidates,
 )
@@ -87,8 +89,11 @@ def decode(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     filters on decoded fields (such as "has an event time") above the parse, so no payload
     is parsed twice.
     """
-    parsed = messages.select(*keep, sale_candidates(value).alias("_sales"))
-    return parsed.select(*keep, F.inline(F.array(only_sale("_sales"))))
+    parsed = messages.select(*keep, sale_candidates(value).alias("_sales"),
+                             fields_not_text(value).alias("_not_text"))
+    rows = parsed.select(*keep, "_not_text", F.inline(F.array(only_sale("_sales"))))
+    text = lambda name: F.when(~F.coalesce(F.array_contains("_not_text", name), F.lit(False)), F.col(name))
+    return rows.select(*keep, *[text(n).alias(n) if n in TEXT_FIELDS else n for n in SALE_FIELDS])
 
 
 def enrich(sales: DataFrame, ingested_at: datetime | Column | None = None) -> DataFrame:

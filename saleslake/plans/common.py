@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.operators.events import to_bronze
 from saleslake.operators.windows import customer_windows
@@ -27,9 +28,17 @@ def catalog(spark: SparkSession, tables: str) -> Catalog:
     return Catalog(spark, tables)
 
 
-def batch_silver(spark: SparkSession, tables: str, size: str = "1 minute") -> DataFrame:
-    """Silver computed in batch over all of Bronze: every window, none held back."""
-    return customer_windows(catalog(spark, tables).read("bronze_sales"), size=size)
+def batch_silver(spark: SparkSession, tables: str, size: str = "1 minute",
+                 since: datetime | None = None) -> DataFrame:
+    """Silver computed in batch over all of Bronze: every window, none held back.
+
+    With ``since``, only windows that start then or later are complete; a sale before it is in
+    none of them, so the scan of Bronze skips it.
+    """
+    bronze = catalog(spark, tables).read("bronze_sales")
+    if since is not None:
+        bronze = bronze.where(F.col("event_time") >= F.lit(since).cast("timestamp"))
+    return customer_windows(bronze, size=size)
 
 
 def replayed_bronze(spark: SparkSession, tables: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saleslake.operators import events, reports
 from saleslake.operators.windows import customer_windows
 from saleslake.plans.common import DASHBOARD_AS_OF, REPLAY_INGESTED_AT, batch_silver, catalog
-from saleslake.session import shared_dir, use_utc
+from saleslake.session import new_run_dir, use_utc
 
 REPORTS = ("top_revenue", "recent_trend", "loyalty_rate", "one_time_buyers", "totals")
 
@@ -37,12 +37,15 @@ def refresh(silver: DataFrame, as_of: datetime | None = None) -> dict[str, DataF
 
 
 def snapshot(silver: DataFrame) -> DataFrame:
-    """Materialise Silver once in the shared checkpoint folder.
+    """Write computed Silver once as a table in the shared folder and read it back.
 
-    All reports of a refresh then read the same rows, and none recomputes Silver.
+    All reports of a refresh then read the same rows, each only the columns it needs, and none
+    recomputes Silver.  A stored Silver needs no copy: one DataFrame fixes its files.
     """
-    shared_dir(silver.sparkSession)
-    return silver.checkpoint(eager=True)
+    spark = silver.sparkSession
+    path = f"{new_run_dir(spark, 'silver-snapshot')}/silver"
+    silver.write.parquet(path)
+    return spark.read.schema(silver.schema).parquet(path)
 
 
 def dashboard_refresh(spark: SparkSession, tables: str,
@@ -76,13 +79,13 @@ def report_top_revenue(spark: SparkSession, tables: str) -> DataFrame:
 def report_recent_trend(spark: SparkSession, tables: str,
                         as_of: datetime = DASHBOARD_AS_OF) -> DataFrame:
     """Revenue and sales per minute over the 24 hours up to ``as_of``."""
-    return reports.recent_trend(batch_silver(spark, tables), as_of)
+    return reports.recent_trend(batch_silver(spark, tables, since=as_of - reports.TREND_LOOKBACK), as_of)
 
 
 def report_hourly_trend(spark: SparkSession, tables: str,
                         as_of: datetime = DASHBOARD_AS_OF) -> DataFrame:
     """Revenue and sales per hour over the 24 hours up to ``as_of``."""
-    return reports.hourly_trend(batch_silver(spark, tables), as_of)
+    return reports.hourly_trend(batch_silver(spark, tables, since=as_of - reports.TREND_LOOKBACK), as_of)
 
 
 def report_loyalty_rate(spark: SparkSession, tables: str) -> DataFrame:

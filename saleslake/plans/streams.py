@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from saleslake.functions.sales import day_key
 from saleslake.operators.events import decode
 from saleslake.operators.windows import customer_windows
-from saleslake.plans.common import REPLAY_INGESTED_AT, catalog
-from saleslake.plans.dashboard import refresh, snapshot
+from saleslake.plans.common import DASHBOARD_AS_OF, REPLAY_INGESTED_AT, catalog
+from saleslake.plans.dashboard import refresh
 from saleslake.schemas import ASSEMBLED_SALE, QUARANTINE, SILVER_KEY
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources.catalog import Catalog
@@ -104,8 +104,8 @@ def messages_to_reports(spark: SparkSession, tables: str) -> DataFrame:
     """
     use_utc(spark)
     run_dir = new_run_dir(spark, "messages-reports")
-    silver = snapshot(messages_to_silver(spark, catalog(spark, tables), run_dir).read(spark))
-    for name, df in refresh(silver).items():
+    silver = messages_to_silver(spark, catalog(spark, tables), run_dir).read(spark)
+    for name, df in refresh(silver, DASHBOARD_AS_OF).items():
         df.write.mode("errorifexists").parquet(f"{run_dir}/reports/{name}")
     return spark.read.parquet(f"{run_dir}/reports/top_revenue").orderBy(
         F.desc_nulls_last("revenue"), F.asc_nulls_first("country"),
@@ -151,6 +151,10 @@ def sales_publish_stream(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.text(out)
 
 
+# Sums of the same amounts in another order differ by less than this; a cent differs by more.
+SAME_MONEY = 0.005
+
+
 def reconcile(streamed: DataFrame, replayed: DataFrame,
               watermark: datetime | Column) -> DataFrame:
     """Windows where streamed Silver differs from a batch replay of the same Bronze.
@@ -175,7 +179,8 @@ def reconcile(streamed: DataFrame, replayed: DataFrame,
               .when(~in_stream, "held_back")
               .when(F.col("replay_purchases").isNull(), "differs")
               .when(F.col("stream_purchases") < F.col("replay_purchases"), "undercounted")
-              .when(~F.col("stream_spend").eqNullSafe(F.col("replay_spend"))
+              .when(F.col("stream_spend").isNull() != F.col("replay_spend").isNull(), "differs")
+              .when((F.abs(F.col("stream_spend") - F.col("replay_spend")) >= SAME_MONEY)
                     | (F.col("stream_purchases") != F.col("replay_purchases")), "differs"))
     from_replay = F.col("replay_purchases").isNotNull()
     pick = [F.when(from_replay, F.col(f"_r_{k}")).otherwise(F.col(k)).alias(k)

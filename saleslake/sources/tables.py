@@ -45,6 +45,12 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def stream_written(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds the commit log of a streaming sink."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
+    return log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log)
+
+
 def restore_day(df: DataFrame) -> DataFrame:
     """Undo the one lossy step of a day-partitioned write.
 
@@ -125,7 +131,14 @@ class Table:
         return self
 
     def append(self, df: DataFrame, merge_schema: bool = False) -> "Table":
-        """Append a batch of rows.  New trailing columns are an additive schema change."""
+        """Append a batch of rows.  New trailing columns are an additive schema change.
+
+        A file table that a stream has written is refused: readers follow the stream's commit
+        log and would never see the new files.
+        """
+        if self.fmt != "delta" and stream_written(df.sparkSession, self.path):
+            raise ValueError(f"{self.path} is written by a stream; batch rows would stay invisible. "
+                             "Append them through a stream or to a table of their own")
         writer = self._stored(df).write.format(self.fmt).mode("append")
         if merge_schema and self.fmt == "delta":
             writer = writer.option("mergeSchema", "true")

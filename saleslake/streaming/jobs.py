@@ -112,7 +112,11 @@ def start_quarantine(messages: DataFrame, quarantine_table: Table, checkpoint: s
 def start_assemble(lines: DataFrame, customers: DataFrame, products: DataFrame, sales: Table,
                    checkpoint: str, trigger: dict | None = None,
                    query_name: str | None = None) -> StreamingQuery:
-    """Assemble sales from streamed order lines and append them to a table."""
+    """Assemble sales from streamed order lines and append them to a table.
+
+    The dimensions are those of the start: lines of a customer or product added later find no
+    partner.  Restart the job on its checkpoint after the dimensions change.
+    """
     return sales.append_stream(assemble(lines, customers, products), checkpoint, trigger,
                                query_name)
 
@@ -139,8 +143,13 @@ class RunReport:
 
 def run_until_done(query: StreamingQuery) -> RunReport:
     """Wait for a bounded (``availableNow``) query to finish and summarise its progress."""
-    query.awaitTermination()
-    progress = query.recentProgress
+    # A query keeps only its latest updates, so they are gathered while it runs.
+    seen: dict[tuple, dict] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(0.1)
+        seen.update({(p["runId"], p["batchId"], p["timestamp"]): p for p in query.recentProgress})
+    progress = list(seen.values())
     dropped = sum(op.get("numRowsDroppedByWatermark", 0) or 0
                   for p in progress for op in p.get("stateOperators", []))
     watermark = None
@@ -169,3 +178,6 @@ def run_forever(*queries: StreamingQuery, poll_seconds: int = 10) -> None:
         for query in queries:
             if query.isActive:
                 query.stop()
+    for query in queries:
+        if failure := query.exception():
+            raise failure

@@ -32,10 +32,11 @@ def test_jobs_from_the_command_line(spark):
     silver = silver_table(f"{root}/silver").read(spark)
     assert silver.count() == 4 and silver.agg({"purchases": "sum"}).first()[0] == 4
 
-    main(["dashboard", "--silver", f"{root}/silver", "--out", f"{root}/reports",
-          "--as-of", datetime(2024, 3, 2).isoformat()])
-    totals = spark.read.parquet(f"{root}/reports/totals").first()
-    assert (totals.windows, totals.sales) == (4, 4)
+    for _ in range(2):  # a refresh can be repeated; each has its own folder
+        main(["dashboard", "--silver", f"{root}/silver", "--out", f"{root}/reports",
+              "--as-of", datetime(2024, 3, 2).isoformat()])
+    totals = spark.read.parquet(f"{root}/reports/*/totals").collect()
+    assert [(t.windows, t.sales) for t in totals] == [(4, 4)] * 2
 
     main(["replay", "--bronze", f"{root}/bronze", "--out", f"{root}/repair",
           "--days", "2024-03-01"])
