@@ -114,19 +114,24 @@ def _best(ids: np.ndarray, codes: np.ndarray, count: int, fresh: np.ndarray | No
 
 
 def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbours within runs of rows that were sorted by direction."""
-    held, size = [], 0
+    """Neighbours within runs of rows that one draw sorted by direction."""
+    def links(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sum(map(len, held)) > 1:
+            table = pa.Table.from_batches(held)
+            yield _best(table["id"].to_numpy(), matrix(table["code"], np.int8), NEIGHBOURS // 2)
+
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for at in range(0, len(batch), BLOCK):
-            held.append(batch.slice(at, BLOCK))
-            size += len(held[-1])
-            if size >= BLOCK:
-                table = pa.Table.from_batches(held)
-                yield _best(table["id"].to_numpy(), matrix(table["code"], np.int8), NEIGHBOURS // 2)
-                held, size = [], 0
-    if size > 1:
-        table = pa.Table.from_batches(held)
-        yield _best(table["id"].to_numpy(), matrix(table["code"], np.int8), NEIGHBOURS // 2)
+        draws = batch.column(0).to_numpy()
+        turns = (np.flatnonzero(np.diff(draws)) + 1).tolist()
+        for a, b in zip([0, *turns], [*turns, len(draws)]):
+            for at in range(a, b, BLOCK):
+                part = batch.slice(at, min(BLOCK, b - at))
+                if held and (held[0].column(0)[0] != part.column(0)[0] or sum(map(len, held)) >= BLOCK):
+                    yield from links(held)
+                    held = []
+                held.append(part)
+    yield from links(held)
 
 
 def _meeting_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +160,7 @@ def neighbour_graph(codes: DataFrame) -> DataFrame:
 
     places = codes.select("id", "code", F.posexplode("sides").alias("draw", "side"))
     blocks = places.repartitionByRange("draw", "side", "id").sortWithinPartitions("draw", "side", "id")
-    graph = kept(blocks.select("id", "code").mapInArrow(_block_links, LINKS).withColumn("fresh", F.lit(1)))
+    graph = kept(blocks.select("draw", "id", "code").mapInArrow(_block_links, LINKS).withColumn("fresh", F.lit(1)))
     for _ in range(MOST_ROUNDS):
         forward = graph.where(F.col("place") <= JOINED).select(F.col("a").alias("at"), F.col("b").alias("id"), "fresh")
         reverse = (graph.withColumn("back", nearest_first("b", then="a")).where(F.col("back") <= JOINED)
@@ -224,7 +229,9 @@ def graph_search(graph: DataFrame, codes: DataFrame, starts: DataFrame) -> DataF
               .repartition("a").sortWithinPartitions("a").mapInArrow(_adjacency, "a long, others binary, codes binary"))
     # Kept by node across the steps, so that only the small set of opened nodes moves.
     index = stored(packed, "index").repartition(parts, "a").persist()
-    own = codes.select(F.col("id").alias("query"), F.col("code").alias("own")).join(starts, "query", "left_semi")
+    # A query has nothing in the added component, so nearness to it orders by inner product.
+    code = F.concat(F.substring("code", 1, F.length("code") - 1), F.lit(bytearray(1)))
+    own = codes.select(F.col("id").alias("query"), code.alias("own")).join(starts, "query", "left_semi")
     own = stored(own, "walks")
     step = lambda rows: stored(rows.repartition("query").sortWithinPartitions("query").mapInArrow(
         _views, "query long, node long, near float, state int, floor float"), "view")

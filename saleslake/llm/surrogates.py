@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from saleslake.llm.tables import read, stored
 
 # Titles that tell a name's gender.
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|κυρία"
-MALE = "Mr|Herr|Monsieur|Señor|Sr|господин|κύριος"
+FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|MRS|FRAU|MADAME|госпожа|κυρία"
+MALE = "Mr|Herr|Monsieur|Señor|Sr|MR|HERR|MONSIEUR|господин|κύριος"
 NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
