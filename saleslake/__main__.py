@@ -12,9 +12,9 @@ resume.  Paths should be on storage shared by all executors.
 from __future__ import annotations
 
 import argparse
-from datetime import datetime, timezone
+from datetime import datetime
 
-from saleslake.plans.dashboard import refresh
+from saleslake.plans.dashboard import store_reports
 from saleslake.plans.silver import replay
 from saleslake.session import builder
 from saleslake.sources.messages import read_messages
@@ -98,9 +98,7 @@ def main(argv: list[str] | None = None) -> None:
                              state_store=args.state_store)
     elif args.job == "dashboard":
         silver = silver_table(args.silver, args.fmt).read(spark)
-        refreshed = f"{args.out}/refreshed={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
-        for name, report in refresh(silver, args.as_of).items():
-            report.write.format(args.fmt).save(f"{refreshed}/{name}")
+        store_reports(silver, args.out, args.as_of, args.fmt)
         return
     else:
         replay(spark, bronze_table(args.bronze, args.fmt, day_folders=args.day_folders),

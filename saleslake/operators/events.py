@@ -124,3 +124,18 @@ def quarantine(messages: DataFrame) -> DataFrame:
     rows = decode(messages, keep=keep).withColumn("_event_time", parse_sold_at("sold_at"))
     reason = F.when(all_null(*SALE_FIELDS), "not_a_sale").otherwise("bad_sold_at")
     return rows.where(F.col("_event_time").isNull()).select(*keep, reason.alias("reason"))
+
+
+def without_retries(messages: DataFrame) -> DataFrame:
+    """Keyed messages without the copies a producer sent again.
+
+    Messages with the same key and the same payload are one sale.  A message without a key is
+    told apart by its topic position and always stays.
+    """
+    unkeyed = F.col("message_key").isNull()
+    return (messages.withColumns({
+        "_payload": F.sha2("value", 256),
+        "_partition": F.when(unkeyed, F.col("msg_partition")),
+        "_offset": F.when(unkeyed, F.col("msg_offset")),
+    }).dropDuplicates(["message_key", "_payload", "_partition", "_offset"])
+        .drop("_payload", "_partition", "_offset"))

@@ -29,6 +29,13 @@ def _since(as_of: datetime | Column | None, lookback: timedelta) -> Column:
     return clock(as_of) - F.lit(lookback)
 
 
+def _recent(silver: DataFrame, since: Column) -> DataFrame:
+    """Windows that start at ``since`` or later; a Silver in day folders opens only theirs."""
+    if "window_day" in silver.columns:
+        silver = silver.where(F.col("window_day") >= F.to_date(since))
+    return silver.where(F.col("window_start") >= since)
+
+
 def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1 to ``k`` in column ``rank``."""
     top = df.orderBy(*order).limit(k)
@@ -54,7 +61,7 @@ def recent_trend(silver: DataFrame, as_of: datetime | Column | None = None,
 
     The cut-off is inclusive and there is no upper bound.  ``as_of`` defaults to now.
     """
-    return (silver.where(F.col("window_start") >= _since(as_of, lookback))
+    return (_recent(silver, _since(as_of, lookback))
             .groupBy("window_start")
             .agg(F.sum("total_spend").alias("revenue"), F.sum("purchases").alias("sales"))
             .orderBy("window_start"))
@@ -63,7 +70,7 @@ def recent_trend(silver: DataFrame, as_of: datetime | Column | None = None,
 def hourly_trend(silver: DataFrame, as_of: datetime | Column | None = None,
                  lookback: timedelta = TREND_LOOKBACK) -> DataFrame:
     """The recent trend in one-hour buckets: filter on window start first, then bucket."""
-    return (silver.where(F.col("window_start") >= _since(as_of, lookback))
+    return (_recent(silver, _since(as_of, lookback))
             .groupBy(F.date_trunc("hour", "window_start").alias("hour"))
             .agg(F.sum("total_spend").alias("revenue"), F.sum("purchases").alias("sales"))
             .orderBy("hour"))
@@ -172,3 +179,24 @@ def revenue_by_category_day(bronze: DataFrame) -> DataFrame:
     return (_timed(bronze)
             .groupBy(F.to_date("event_time").alias("day"), "category")
             .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sales")))
+
+
+def retention(bronze: DataFrame) -> DataFrame:
+    """How many customers first seen on a day buy again ``day_no`` days later.
+
+    A customer id belongs to the UTC day of its earliest row, whatever attributes its rows carry.
+    Rows are first summed per customer and day, so no later step sees a hot customer's sales.
+    Days without a buyer are absent; ``retention_pct`` is rounded half up to 2 places.
+    """
+    days = (_timed(bronze).where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", F.to_date("event_time").alias("day"))
+            .agg(F.sum("amount").alias("spend")))
+    first = F.min("day").over(Window.partitionBy("customer_id"))
+    per = (days.withColumn("cohort_day", first)
+           .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_no"))
+           .agg(F.count(F.lit(1)).alias("active"), F.sum("spend").alias("spend")))
+    # On its own day every customer of a cohort is active.
+    size = F.max(F.when(F.col("day_no") == 0, F.col("active"))).over(Window.partitionBy("cohort_day"))
+    return per.withColumn("customers", size).select(
+        "cohort_day", "day_no", "customers", "active",
+        F.expr("round(100.0 * active / customers, 2)").cast("double").alias("retention_pct"), "spend")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,19 @@ def refresh(silver: DataFrame, as_of: datetime | None = None) -> dict[str, DataF
     }
 
 
+def store_reports(silver: DataFrame, out: str, as_of: datetime | None = None,
+                  fmt: str = "parquet") -> str:
+    """Write the five reports as tables in a new folder below ``out`` and return the folder.
+
+    Folders are named for the moment of the refresh: the latest replaces the earlier ones for
+    readers, and a refresh that breaks off leaves those whole.
+    """
+    refreshed = f"{out}/refreshed={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    for name, report in refresh(silver, as_of).items():
+        report.write.format(fmt).save(f"{refreshed}/{name}")
+    return refreshed
+
+
 def snapshot(silver: DataFrame) -> DataFrame:
     """Write computed Silver once as a table in the shared folder and read it back.
 
@@ -138,6 +151,11 @@ def revenue_by_category_day(spark: SparkSession, tables: str) -> DataFrame:
     return reports.revenue_by_category_day(catalog(spark, tables).read("bronze_sales"))
 
 
+def customer_retention_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day of first purchase and days since: how many of its customers bought again."""
+    return reports.retention(catalog(spark, tables).read("bronze_sales"))
+
+
 def order_lines_to_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Batch replay from till data to the top-revenue report, through the message format."""
     cat = catalog(spark, tables)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
-from saleslake.operators import events, quality
+from saleslake.operators import deliveries, events, quality
 from saleslake.plans.common import REPLAY_INGESTED_AT, catalog
-from saleslake.schemas import QUARANTINE
+from saleslake.schemas import QUARANTINE, STORE_LINE
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources.messages import publish
 from saleslake.sources.tables import Table
@@ -56,6 +57,15 @@ def message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return table.read(spark)
 
 
+def store_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the stores' daily files, the latest of each store and day counting; report per store and day."""
+    lines = catalog(spark, tables).read("store_lines")
+    loaded = Table(f"{new_run_dir(spark, 'store-sales')}/store_sales",
+                   StructType([*STORE_LINE.fields, StructField("day", DateType())]), partition_by=("day",))
+    deliveries.load(lines, loaded)
+    return deliveries.delivery_report(lines)
+
+
 def duplicate_message_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Payloads delivered more than once."""
     return quality.duplicate_payloads(catalog(spark, tables).read("sale_messages"))

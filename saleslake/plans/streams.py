@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.sales import day_key
-from saleslake.operators.events import decode
+from saleslake.operators.events import assemble, decode, encode
 from saleslake.operators.windows import customer_windows
 from saleslake.plans.common import DASHBOARD_AS_OF, REPLAY_INGESTED_AT, catalog
-from saleslake.plans.dashboard import refresh
-from saleslake.schemas import ASSEMBLED_SALE, QUARANTINE, SILVER_KEY
+from saleslake.plans.dashboard import refresh, store_reports
+from saleslake.schemas import ASSEMBLED_SALE, BRONZE, QUARANTINE, SILVER_KEY
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources.catalog import Catalog
-from saleslake.sources.tables import Table, bronze_table, silver_table
+from saleslake.sources.messages import publish, read_messages
+from saleslake.sources.tables import DAY_FOLDER, Table, bronze_table, day_folder, silver_table
 from saleslake.streaming.jobs import (
     AVAILABLE_NOW,
     LATENESS,
@@ -30,6 +31,7 @@ from saleslake.streaming.jobs import (
     run_until_done,
     start_assemble,
     start_bronze,
+    start_counted_bronze,
     start_publish,
     start_quarantine,
     start_silver,
@@ -37,18 +39,20 @@ from saleslake.streaming.jobs import (
 
 
 def ingest(spark: SparkSession, messages: DataFrame, run_dir: str,
-           ingested_at: datetime | None = REPLAY_INGESTED_AT) -> tuple[Table, RunReport]:
+           ingested_at: datetime | None = REPLAY_INGESTED_AT,
+           day_folders: bool = False) -> tuple[Table, RunReport]:
     """Run the Bronze job over the available messages into ``<run_dir>/bronze``."""
-    bronze = bronze_table(f"{run_dir}/bronze")
+    bronze = bronze_table(f"{run_dir}/bronze", day_folders=day_folders)
     query = start_bronze(messages, bronze, f"{run_dir}/checkpoints/bronze", ingested_at,
                          trigger=AVAILABLE_NOW)
     return bronze, run_until_done(query)
 
 
 def rollup(spark: SparkSession, bronze_rows: DataFrame, run_dir: str, size: str = WINDOW,
-           lateness: str = LATENESS, name: str = "silver") -> tuple[Table, RunReport]:
+           lateness: str = LATENESS, name: str = "silver",
+           by_day: bool = False) -> tuple[Table, RunReport]:
     """Run the Silver job over the available Bronze rows into ``<run_dir>/<name>``."""
-    silver = silver_table(f"{run_dir}/{name}")
+    silver = silver_table(f"{run_dir}/{name}", by_day=by_day)
     query = start_silver(bronze_rows, silver, f"{run_dir}/checkpoints/{name}", size=size,
                          lateness=lateness, trigger=AVAILABLE_NOW)
     return silver, run_until_done(query)
@@ -72,6 +76,55 @@ def bronze_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
     return bronze.read(spark)
 
 
+def bronze_ingest_day_folders(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream every message into a Bronze with one folder per date and one for all other day
+    keys, so junk keys add no folders; return Bronze with each row's folder."""
+    run_dir = new_run_dir(spark, "bronze-day-folders")
+    bronze, _ = ingest(spark, catalog(spark, tables).stream("sale_messages"), run_dir, day_folders=True)
+    return bronze.read(spark).withColumn(DAY_FOLDER, day_folder())
+
+
+def silver_by_day_layout(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream Bronze into a Silver with one folder per UTC day, which time filters can skip."""
+    run_dir = new_run_dir(spark, "silver-by-day")
+    silver, _ = rollup(spark, catalog(spark, tables).stream("bronze_sales"), run_dir, by_day=True)
+    return silver.read(spark)
+
+
+def silver_without_retries(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver of a keyed topic, each sale counted once although its message was sent again.
+
+    Bronze keeps every message.  A second stream appends each sale once to a table of its own,
+    and Silver is rolled up from that.
+    """
+    run_dir = new_run_dir(spark, "silver-without-retries")
+    cat = catalog(spark, tables)
+    ingest(spark, cat.stream("keyed_messages"), run_dir)
+    counted = Table(f"{run_dir}/counted", BRONZE)
+    run_until_done(start_counted_bronze(cat.stream("keyed_messages"), counted, f"{run_dir}/checkpoints/counted",
+                                        REPLAY_INGESTED_AT, trigger=AVAILABLE_NOW))
+    silver, _ = rollup(spark, counted.stream(spark), run_dir)
+    return silver.read(spark)
+
+
+def run_live_system(spark: SparkSession, lines: DataFrame, customers: DataFrame, products: DataFrame,
+                    root: str, as_of: datetime | None = None,
+                    ingested_at: datetime | None = None) -> str:
+    """One run of the whole system below ``root``; returns the folder of the refreshed reports.
+
+    Publishes the lines' sales as messages, takes new messages to Bronze and new Bronze rows to
+    Silver, each from where the last run ended, and refreshes the dashboard.  Tables that are
+    absent are created empty; existing ones keep their rows.
+    """
+    use_utc(spark)
+    bronze_table(f"{root}/bronze").create(spark)
+    silver_table(f"{root}/silver").create(spark)
+    publish(encode(assemble(lines, customers, products)), f"{root}/topic")
+    bronze, _ = ingest(spark, read_messages(spark, f"{root}/topic", fmt="text", streaming=True), root, ingested_at)
+    silver, _ = rollup(spark, bronze.stream(spark), root)
+    return store_reports(silver.read(spark), f"{root}/reports", as_of)
+
+
 def silver_rollup_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream Bronze into minute windows with a 10-minute watermark; return what closed."""
     use_utc(spark)

@@ -62,6 +62,8 @@ SILVER = _struct(
     ("is_loyal", T.BooleanType()),
 )
 SILVER_FIELDS = [f.name for f in SILVER.fields]
+# Silver kept in one folder per UTC day of the window's start.
+SILVER_BY_DAY = _struct(*[(f.name, f.dataType) for f in SILVER.fields], ("window_day", T.DateType()))
 SILVER_KEY = ["window_start", "customer_id", "customer_name", "country", "segment"]
 
 # A message as read from the sales topic (or a replay of it): position, payload, arrival.
@@ -72,6 +74,9 @@ MESSAGE = _struct(
     ("published_at", T.TimestampType()),
 )
 
+# A message whose producer gives each sale a key and repeats it when it sends the sale again.
+KEYED_MESSAGE = _struct(*[(f.name, f.dataType) for f in MESSAGE.fields], ("message_key", T.LongType()))
+
 # A message kept out of Silver, as received, with the reason.
 QUARANTINE = _struct(
     ("msg_partition", T.IntegerType()),
@@ -90,6 +95,12 @@ ORDER_LINE = _struct(
     ("quantity", T.IntegerType()),
     ("unit_price", T.DoubleType()),
 )
+# A till line with its store, from one delivered file per store and day.
+STORE_LINE = _struct(
+    ("store_id", T.LongType()),
+    ("delivered_at", T.TimestampType()),
+    *[(f.name, f.dataType) for f in ORDER_LINE.fields],
+)
 CUSTOMER_PROFILE = _struct(
     ("customer_id", T.LongType()),
     ("customer_name", T.StringType()),
@@ -121,6 +132,8 @@ ASSEMBLED_SALE = _struct(
 # Schemas of the named tables a catalog folder holds.
 TABLES: dict[str, T.StructType] = {
     "sale_messages": MESSAGE,
+    "keyed_messages": KEYED_MESSAGE,
+    "store_lines": STORE_LINE,
     "bronze_sales": BRONZE,
     "bronze_sales_v2": BRONZE_EVOLVED,
     "order_lines": ORDER_LINE,

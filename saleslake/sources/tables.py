@@ -10,18 +10,19 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.schemas import BRONZE, BRONZE_EVOLVED, SILVER
+from saleslake.schemas import BRONZE, BRONZE_EVOLVED, SILVER, SILVER_BY_DAY
 
 _GLOB = re.compile(r"[*?\[\]{}]")
 
-# The folder layout that keeps every day key exact: a key shaped like a date names its own
-# folder, every other key (junk, empty or null) shares one folder, and the key itself is
+# The folder layout that keeps every day key exact: a key that is a date names its own
+# folder, every other key (junk, impossible dates, empty or null) shares one folder, and the key itself is
 # stored in the data files.
 DAY_FOLDER = "day_folder"
 OTHER_DAYS = "other"
@@ -29,9 +30,18 @@ DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def day_folder(sale_day: Column | str = "sale_day") -> Column:
-    """The folder of a day key: the key when shaped ``yyyy-MM-dd``, else the shared folder."""
+    """The folder of a day key: the key when it is a date as ``yyyy-MM-dd``, else the shared folder."""
     c = F.col(sale_day) if isinstance(sale_day, str) else sale_day
-    return F.when(c.rlike(DATE_SHAPE), c).otherwise(F.lit(OTHER_DAYS))
+    dated = c.rlike(DATE_SHAPE) & c.try_cast("date").isNotNull() & (c >= "0001-01-01")
+    return F.when(dated, c).otherwise(F.lit(OTHER_DAYS))
+
+
+def _is_date(day: str) -> bool:
+    """The same rule for a single key."""
+    try:
+        return bool(re.match(DATE_SHAPE, day) and date.fromisoformat(day))
+    except ValueError:
+        return False
 
 
 def stream_path(path: str) -> str:
@@ -102,8 +112,8 @@ class Table:
     def _folders_of(self, days: Sequence[str]) -> Column:
         """A filter on the partition column alone that keeps the folders of ``days``."""
         if self.day_folders:
-            shaped = [d for d in days if re.match(DATE_SHAPE, d)]
-            folders = shaped + ([OTHER_DAYS] if len(shaped) < len(days) else [])
+            dated = [d for d in days if _is_date(d)]
+            folders = dated + ([OTHER_DAYS] if len(dated) < len(days) else [])
             return F.col(DAY_FOLDER).isin(folders)
         wanted = [d for d in days if d]
         keep = F.col("sale_day").isin(wanted)
@@ -177,8 +187,8 @@ def bronze_table(path: str, fmt: str = "parquet", evolved: bool = False,
                  day_folders: bool = False) -> Table:
     """Bronze: one row per message, partitioned by the day key.
 
-    With ``day_folders`` the partition column is ``day_folder`` instead: keys shaped like
-    a date get their own folder and all others share one, so junk keys cannot multiply
+    With ``day_folders`` the partition column is ``day_folder`` instead: keys that are
+    dates get their own folder and all others share one, so junk keys cannot multiply
     folders, and the exact key is kept in the data files.
     """
     schema = BRONZE_EVOLVED if evolved else BRONZE
@@ -187,6 +197,8 @@ def bronze_table(path: str, fmt: str = "parquet", evolved: bool = False,
     return Table(path, schema, fmt, ("sale_day",))
 
 
-def silver_table(path: str, fmt: str = "parquet") -> Table:
-    """Silver: one row per customer window, unpartitioned."""
+def silver_table(path: str, fmt: str = "parquet", by_day: bool = False) -> Table:
+    """Silver: one row per customer window; ``by_day`` keeps one folder per UTC day."""
+    if by_day:
+        return Table(path, SILVER_BY_DAY, fmt, ("window_day",))
     return Table(path, SILVER, fmt)

@@ -20,9 +20,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.operators.events import assemble, encode, quarantine, to_bronze
+from saleslake.operators.events import assemble, encode, quarantine, to_bronze, without_retries
 from saleslake.operators.windows import customer_windows
 from saleslake.sources.messages import publish_stream
 from saleslake.sources.tables import Table
@@ -62,15 +63,35 @@ def start_silver(bronze_rows: DataFrame, silver: Table, checkpoint: str, size: s
     """
     rows = customer_windows(bronze_rows, size=size, slide=slide, lateness=lateness,
                             loyal_at=loyal_at)
+    if "window_day" in silver.partition_by:
+        rows = rows.withColumn("window_day", F.to_date("window_start"))
     spark = bronze_rows.sparkSession
-    settings = {"spark.sql.shuffle.partitions":
-                str(state_partitions or spark.sparkContext.defaultParallelism)}
-    if state_store:
-        settings[STATE_STORE_KEY] = STATE_STORES[state_store]
-    with _starting_with(spark, settings):
+    with _starting_with(spark, _state_settings(spark, state_partitions, state_store)):
         return silver.append_stream(rows, checkpoint, trigger, query_name)
 
 
+def start_counted_bronze(messages: DataFrame, counted: Table, checkpoint: str,
+                         ingested_at: datetime | Column | None = None, trigger: dict | None = None,
+                         query_name: str | None = None, state_partitions: int | None = None,
+                         state_store: str | None = None) -> StreamingQuery:
+    """Append each sale of a keyed topic once, however often its message is sent.
+
+    The state holds a key and a digest per sale for the life of the checkpoint, so a retry is
+    recognised after any delay and any restart; keep it in RocksDB on a large topic.
+    """
+    rows = to_bronze(without_retries(messages), ingested_at)
+    spark = messages.sparkSession
+    with _starting_with(spark, _state_settings(spark, state_partitions, state_store)):
+        return counted.append_stream(rows, checkpoint, trigger, query_name)
+
+
+def _state_settings(spark, partitions: int | None, store: str | None) -> dict[str, str]:
+    settings = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    if store:
+        settings[STATE_STORE_KEY] = STATE_STORES[store]
+    return settings
+
+
 # State store implementations by short name.
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORES = {
