@@ -1,5 +1,7 @@
 """Command line: run the pipeline's jobs with ``python -m saleslake`` or ``spark-submit``.
 
+    create     empty Bronze and Silver tables, where they are absent
+    publish    till lines -> JSON messages, long-running (or --available-now)
     bronze     messages -> Bronze, long-running (or --available-now for one bounded run)
     silver     Bronze -> Silver, long-running (or --available-now)
     dashboard  the five reports over one Silver snapshot, written as Parquet tables
@@ -16,9 +18,10 @@ from datetime import datetime
 
 from saleslake.plans.dashboard import store_reports
 from saleslake.plans.silver import replay
+from saleslake.schemas import CUSTOMER_PROFILE, ORDER_LINE, PRODUCT
 from saleslake.session import builder
 from saleslake.sources.messages import read_messages
-from saleslake.sources.tables import bronze_table, silver_table
+from saleslake.sources.tables import Table, bronze_table, silver_table
 from saleslake.streaming.jobs import (
     AVAILABLE_NOW,
     LATENESS,
@@ -26,6 +29,7 @@ from saleslake.streaming.jobs import (
     run_forever,
     run_until_done,
     start_bronze,
+    start_publish,
     start_silver,
 )
 
@@ -37,6 +41,20 @@ def _parser() -> argparse.ArgumentParser:
                    help="Bronze keeps dated keys in their own folders and all others in one")
     sub = p.add_subparsers(dest="job", required=True)
 
+    c = sub.add_parser("create", help="create absent tables empty; existing ones keep their rows")
+    c.add_argument("--bronze", required=True)
+    c.add_argument("--silver", required=True)
+
+    u = sub.add_parser("publish", help="assemble till lines into sales and publish them")
+    u.add_argument("--lines", required=True, help="folder of order lines (parquet)")
+    u.add_argument("--customers", required=True)
+    u.add_argument("--products", required=True)
+    u.add_argument("--out", help="folder for text messages; omit for Kafka")
+    u.add_argument("--servers", help="Kafka bootstrap servers")
+    u.add_argument("--topic", help="Kafka topic")
+    u.add_argument("--checkpoint", required=True)
+    u.add_argument("--available-now", action="store_true", help="process what is there, stop")
+
     b = sub.add_parser("bronze", help="decode every message into Bronze")
     b.add_argument("--source", help="message folder (text or parquet); omit for Kafka")
     b.add_argument("--source-format", choices=["text", "parquet", "kafka"],
@@ -76,7 +94,17 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder(app_name=f"saleslake-{args.job}").getOrCreate()
     trigger = AVAILABLE_NOW if getattr(args, "available_now", False) else None
 
-    if args.job == "bronze":
+    if args.job == "create":
+        bronze_table(args.bronze, args.fmt, day_folders=args.day_folders).create(spark)
+        silver_table(args.silver, args.fmt).create(spark)
+        return
+    if args.job == "publish":
+        query = start_publish(Table(args.lines, ORDER_LINE).stream(spark),
+                              Table(args.customers, CUSTOMER_PROFILE).read(spark),
+                              Table(args.products, PRODUCT).read(spark), args.checkpoint, path=args.out,
+                              fmt="text" if args.out else "kafka", servers=args.servers, topic=args.topic,
+                              trigger=trigger, query_name="publish")
+    elif args.job == "bronze":
         args.source_format = args.source_format or ("text" if args.source else "kafka")
         options = {}
         if args.max_per_trigger:

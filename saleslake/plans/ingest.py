@@ -10,7 +10,7 @@ from saleslake.plans.common import REPLAY_INGESTED_AT, catalog
 from saleslake.schemas import QUARANTINE, STORE_LINE
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources.messages import publish
-from saleslake.sources.tables import Table
+from saleslake.sources.tables import Table, bronze_table
 
 
 def _assembled(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,10 +50,15 @@ def bronze_enrich(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the messages that can never reach Silver to their own table; return it."""
-    use_utc(spark)
-    table = Table(f"{new_run_dir(spark, 'quarantine')}/quarantine", QUARANTINE)
-    table.append(events.quarantine(catalog(spark, tables).read("sale_messages")))
+    """Write the messages that can never reach Silver to their own table; return it.
+
+    Bronze takes every message all the same.
+    """
+    run_dir = new_run_dir(spark, "quarantine")
+    messages = catalog(spark, tables).read("sale_messages")
+    bronze_table(f"{run_dir}/bronze").append(events.to_bronze(messages, REPLAY_INGESTED_AT))
+    table = Table(f"{run_dir}/quarantine", QUARANTINE)
+    table.append(events.quarantine(messages))
     return table.read(spark)
 
 

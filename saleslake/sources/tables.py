@@ -143,13 +143,19 @@ class Table:
     def append(self, df: DataFrame, merge_schema: bool = False) -> "Table":
         """Append a batch of rows.  New trailing columns are an additive schema change.
 
+        Rows of a partitioned table are first brought together by partition, large ones split,
+        so the number of new files follows the data's size and not the number of tasks.
+
         A file table that a stream has written is refused: readers follow the stream's commit
         log and would never see the new files.
         """
         if self.fmt != "delta" and stream_written(df.sparkSession, self.path):
             raise ValueError(f"{self.path} is written by a stream; batch rows would stay invisible. "
                              "Append them through a stream or to a table of their own")
-        writer = self._stored(df).write.format(self.fmt).mode("append")
+        rows = self._stored(df)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *[F.col(c) for c in self.partition_by])
+        writer = rows.write.format(self.fmt).mode("append")
         if merge_schema and self.fmt == "delta":
             writer = writer.option("mergeSchema", "true")
         if self.partition_by:

@@ -7,9 +7,11 @@ from datetime import datetime
 
 from saleslake.__main__ import main
 from saleslake.operators.events import encode
+from saleslake.plans.ingest import sales_assemble
 from saleslake.schemas import ASSEMBLED_SALE
 from saleslake.sources import publish
 from saleslake.sources.tables import bronze_table, silver_table
+from tests.conftest import tables_dir
 
 
 def test_jobs_from_the_command_line(spark):
@@ -58,3 +60,14 @@ def test_day_folder_layout_across_commands(spark):
     main(["--day-folders", "replay", "--bronze", f"{root}/bronze", "--out", f"{root}/repair",
           "--days", "2024-03-01"])
     assert silver_table(f"{root}/repair").read(spark).count() == 1
+
+
+def test_create_and_publish_from_the_command_line(spark):
+    root, odd = tempfile.mkdtemp(prefix="cli-publish-"), tables_dir("odd")
+    for _ in range(2):
+        main(["create", "--bronze", f"{root}/bronze", "--silver", f"{root}/silver"])
+    assert bronze_table(f"{root}/bronze").read(spark).count() == 0
+    main(["publish", "--lines", f"{odd}/order_lines.parquet", "--customers", f"{odd}/customer_profiles.parquet",
+          "--products", f"{odd}/product_catalog.parquet", "--out", f"{root}/topic",
+          "--checkpoint", f"{root}/ck-publish", "--available-now"])
+    assert spark.read.text(f"{root}/topic").count() == sales_assemble(spark, odd).count() > 0

@@ -141,3 +141,12 @@ def test_day_folder_layout_from_a_stream(spark, tables):
     want = to_bronze(spark.read.parquet(f"{tables}/sale_messages.parquet"), at)
     got = bronze.read(spark)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_batch_append_writes_one_file_per_small_day(spark, tables):
+    folder = tempfile.mkdtemp(prefix="files-")
+    bronze = bronze_table(f"{folder}/bronze")
+    rows = spark.read.parquet(f"{tables}/bronze_sales.parquet").repartition(16)
+    bronze.append(rows)
+    files = [p.parent.name for p in Path(bronze.path).glob("*/*.parquet")]
+    assert len(files) == len(set(files)) and bronze.read(spark).count() == rows.count()
