@@ -8,7 +8,9 @@ dart per element.
 
 Texts that share a whole band of coordinates meet in a bucket.  A bucket gives a maximum
 spanning tree over its members instead of all pairs: such a tree connects whatever pairs above
-any threshold connect.  Uncertain links are then measured on the texts themselves.
+any threshold connect.  Texts that its links may connect are a family.  Where the links leave
+room for doubt, all texts of the family are compared with each other, exactly: one link that
+proves too weak says nothing about the other pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import textarrays as ta
@@ -29,10 +31,14 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 COORDINATES = BANDS * ROWS
 # Signatures estimate similarity within about 0.05.  Links estimated below the first value are
-# dropped, above the second kept; those between are measured exactly.
+# dropped; a family that links above the second hold together needs no exact comparison.
 DOUBTFUL, SURE = 0.6, 0.92
 # Members of a bucket compared at a time; later blocks start with some members of the block before.
 BLOCK, OVERLAP = 4096, 512
+# Texts of a family, and their characters, that make a part; each task compares two parts.
+PART, PART_CHARS = 2048, 16 << 20
+# Elements in more texts than this are compared as a matrix, others pair by pair.
+COMMON = 32
 
 _U = np.uint64
 _EMPTY = _U(2**64 - 1)
@@ -186,28 +192,107 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(both / max(a[1].sum() + b[1].sum() - both, 1))
 
 
-def _measured_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similar pairs; the two texts of a pair follow each other."""
-    held = None
+def shared_weights(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The weight that every two of the sets have in common."""
+    n = len(sets)
+    code, weight = (np.concatenate(x) for x in zip(*sets))
+    level = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    text = np.repeat(np.repeat(np.arange(n), [len(c) for c, _ in sets]), weight)
+    unit = ta.mixed(np.repeat(code, weight) + level.astype(_U) * _U(0xA24BAED4963EE407))
+    order = np.argsort(unit, kind="stable")
+    unit, text = unit[order], text[order]
+    run = np.cumsum(np.concatenate([[0], unit[1:] != unit[:-1]])) if len(unit) else order
+    often = np.bincount(run)[run]
+    both = np.zeros((n, n), np.float32)
+    rare = often <= COMMON
+    own, at = run[rare], text[rare]
+    for step in range(1, COMMON):
+        same = np.flatnonzero(own[step:] == own[:-step])
+        if not len(same):
+            break
+        np.add.at(both, (at[same], at[same + step]), 1)
+    both += both.T.copy()
+    _, column = np.unique(run[~rare], return_inverse=True)
+    edges = np.searchsorted(column, np.arange(0, column[-1] + 1 + 4096, 4096)) if len(column) else []
+    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        present = np.zeros((n, 4096), np.float32)
+        present[text[~rare][a:b], column[a:b] - k * 4096] = 1
+        both += present @ present.T
+    return both
+
+
+def groups_of(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each set the first one that it is connected to by similar pairs."""
+    if len(sets) == 2:
+        return np.array([0, 0 if similarity(*sets) >= SIMILARITY else 1])
+    both, total = shared_weights(sets), np.array([w.sum() for _, w in sets], float)
+    first = np.full(len(sets), -1)
+    for k in range(len(sets)):
+        waiting = [k] if first[k] < 0 else []
+        first[waiting] = k
+        while waiting:
+            at = waiting.pop()
+            like = both[at] / (total[at] + total - both[at])
+            near = np.flatnonzero((first < 0) & (like >= SIMILARITY))
+            first[near] = k
+            waiting += near.tolist()
+    return first
+
+
+def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect all similar texts of each set; rows come sorted by set."""
+    def links(ids: list[int], sets: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        own, first = np.array(ids, np.int64), groups_of(sets) if len(ids) > 1 else np.zeros(len(ids), int)
+        return pa.RecordBatch.from_arrays([pa.array(own[first]), pa.array(own)], ["a", "b"])
+
+    held, ids, sets = None, [], []
     for batch in batches:
         data, offsets = ta.text_bytes(batch.column(2))
-        first, second = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        found = []
+        keys, own = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for lo, hi in ta.groups(offsets):
             w = ta.words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
             code, text, weight = weighted(*shingles(w, hi - lo))
             order = np.argsort(text, kind="stable")
             ends = np.searchsorted(text[order], np.arange(hi - lo + 1))
             for k in range(lo, hi):
-                own = order[ends[k - lo]:ends[k - lo + 1]]
-                pair, value = (first[k], second[k]), (code[own], weight[own])
-                if held and held[0] == pair:
-                    if similarity(held[1], value) >= SIMILARITY:
-                        found.append(pair)
-                    held = None
-                else:
-                    held = pair, value
-        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+                if keys[k] != held:
+                    if ids:
+                        yield links(ids, sets)
+                    held, ids, sets = keys[k], [], []
+                part = order[ends[k - lo]:ends[k - lo + 1]]
+                ids.append(own[k])
+                sets.append((code[part], weight[part]))
+    if ids:
+        yield links(ids, sets)
+
+
+def dealt(rows: DataFrame, by: str, size: Column) -> DataFrame:
+    """The rows in sets, told by ``deal``, such that any two with the same ``by`` meet in one.
+
+    Rows whose sizes add up to more than 1 are split into parts, and every two parts make a set.
+    """
+    large = rows.groupBy(by).agg(F.ceil(F.sum(size)).cast("int").alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != part)
+    sets = F.transform(others, lambda k: F.xxhash64(by, F.least(k, part), F.greatest(k, part)))
+    return rows.join(F.broadcast(large), by, "left").withColumn(
+        "deal", F.explode(F.when(F.col("parts").isNull(), F.array(by)).otherwise(sets))).drop("parts")
+
+
+def connected(links: DataFrame, own: DataFrame) -> DataFrame:
+    """Groups (``id``, ``root``) of texts with a similar pair between them, from estimated links."""
+    families = components(links).withColumnRenamed("root", "family")
+    sure = components(links.where(F.col("share") >= SURE))
+    members = stored(families.join(sure, "id", "left").select("id", "family", F.coalesce("root", "id").alias("root")),
+                     "families")
+    doubtful = members.groupBy("family").agg((F.min("root") != F.max("root")).alias("open")).where("open")
+    texts = stored(members.join(doubtful, "family", "left_semi").join(own, "id").select("family", "id", "text")
+                   .dropDuplicates(["id"]), "doubtful-texts")
+    size = F.greatest(F.lit(1 / PART), F.length("text") / PART_CHARS)
+    exact = (dealt(texts, "family", size).select("deal", "id", "text").repartition("deal")
+             .sortWithinPartitions("deal", "id").mapInArrow(_exact_links, "a long, b long"))
+    return (members.join(doubtful, "family", "left_anti").select("id", F.col("family").alias("root"))
+            .union(components(exact).select("id", "root")))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,11 +316,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                .select("band", "id", "signature").repartition("band").sortWithinPartitions("band", "id"))
     links = stored(members.mapInArrow(_bucket_links, "a long, b long, share double")
                    .groupBy("a", "b").agg(F.max("share").alias("share")), "links")
-    doubtful = links.where(F.col("share") < SURE).select("a", "b")
-    sides = doubtful.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    measured = (sides.join(own, "id").select("a", "b", "text").repartition("a", "b").sortWithinPartitions("a", "b")
-                .mapInArrow(_measured_pairs, "a long, b long"))
-    groups = components(links.where(F.col("share") >= SURE).select("a", "b").union(measured))
+    groups = connected(links, own)
     texts = distinct.select("copy", "id").join(groups, "id", "left").select(
         "copy", F.coalesce("root", "id").alias("group"))
     return marks.select("id", "copy").join(texts, "copy", "left").select(

@@ -160,6 +160,29 @@ def test_near_copies(spark, none):
     assert near_copies.near_copies(none).isEmpty()
 
 
+def test_near_copies_at_the_limit_match_brute_force(spark):
+    # Families made up so that their members' similarities lie on both sides of 0.8.
+    own, texts = random.Random(8), []
+    for _ in range(12):
+        base = own.choices(WORDS, k=400)
+        for _ in range(40):
+            words = list(base)
+            for at in own.sample(range(400), own.randint(4, 6)):
+                words[at] = own.choice(WORDS)
+            texts.append(" ".join(words))
+    sets = [Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a - a % 40, a):
+            both = (sets[a] & sets[b]).total()
+            if both / (sets[a].total() + sets[b].total() - both) >= 0.8 and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.group for r in near_copies.near_copies(df).orderBy("id").collect()] == group
+    assert 12 < len(set(group)) < len(texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     a = np.arange(400).astype(np.uint64)
     code, text = np.r_[a, a[50:], a[:50] + np.uint64(9999)], np.r_[np.zeros(400, int), np.ones(400, int)]
