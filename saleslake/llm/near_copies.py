@@ -33,8 +33,8 @@ COORDINATES = BANDS * ROWS
 # Signatures estimate similarity within about 0.05.  Links estimated below the first value are
 # dropped; a family that links above the second hold together needs no exact comparison.
 DOUBTFUL, SURE = 0.6, 0.92
-# Members of a bucket compared at a time; later blocks start with some members of the block before.
-BLOCK, OVERLAP = 4096, 512
+# Members of a bucket compared at a time; larger buckets are split so that every two members meet.
+BLOCK = 4096
 # Texts of a family, and their characters, that make a part; each task compares two parts.
 PART, PART_CHARS = 2048, 16 << 20
 # Elements in more texts than this are compared as a matrix, others pair by pair.
@@ -155,7 +155,7 @@ def spanning_tree(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spanning links of each bucket; rows come sorted by band."""
+    """Spanning links of each set of signatures; rows come sorted by set."""
     def links(ids: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
         a, b, share = spanning_tree(marks)
         keep = share >= DOUBTFUL
@@ -163,26 +163,23 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(np.minimum(ids[a], ids[b])[keep]), pa.array(np.maximum(ids[a], ids[b])[keep]),
              pa.array(share[keep])], ["a", "b", "share"])
 
-    band, ids, marks, fresh = None, np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.uint8), False
+    held, ids, marks = None, [], []
     for batch in batches:
         if not len(batch):
             continue
-        bands = batch.column(0).to_numpy()
+        keys = batch.column(0).to_numpy()
         own = batch.column(1).to_numpy()
         rows = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        edges = [0, *(np.flatnonzero(np.diff(bands)) + 1).tolist(), len(bands)]
+        edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
         for a, b in zip(edges[:-1], edges[1:]):
-            if bands[a] != band:
-                if fresh and len(ids) > 1:
-                    yield links(ids, marks)
-                band, ids, marks = bands[a], ids[:0], marks[:0]
-            ids, marks, fresh = np.concatenate([ids, own[a:b]]), np.concatenate([marks, rows[a:b]]), True
-            while len(ids) >= BLOCK:
-                yield links(ids[:BLOCK], marks[:BLOCK])
-                ids, marks = ids[BLOCK - OVERLAP:], marks[BLOCK - OVERLAP:]
-                fresh = len(ids) > OVERLAP
-    if fresh and len(ids) > 1:
-        yield links(ids, marks)
+            if keys[a] != held:
+                if sum(map(len, ids)) > 1:
+                    yield links(np.concatenate(ids), np.concatenate(marks))
+                held, ids, marks = keys[a], [], []
+            ids.append(own[a:b])
+            marks.append(rows[a:b])
+    if sum(map(len, ids)) > 1:
+        yield links(np.concatenate(ids), np.concatenate(marks))
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -266,16 +263,15 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(ids, sets)
 
 
-def dealt(rows: DataFrame, by: str, size: Column) -> DataFrame:
+def dealt(rows: DataFrame, by: str, sizes: DataFrame) -> DataFrame:
     """The rows in sets, told by ``deal``, such that any two with the same ``by`` meet in one.
 
-    Rows whose sizes add up to more than 1 are split into parts, and every two parts make a set.
+    ``sizes`` has the number of ``parts`` for each ``by``.  Every two parts make a set.
     """
-    large = rows.groupBy(by).agg(F.ceil(F.sum(size)).cast("int").alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != part)
     sets = F.transform(others, lambda k: F.xxhash64(by, F.least(k, part), F.greatest(k, part)))
-    return rows.join(F.broadcast(large), by, "left").withColumn(
+    return rows.join(F.broadcast(sizes.where("parts > 1")), by, "left").withColumn(
         "deal", F.explode(F.when(F.col("parts").isNull(), F.array(by)).otherwise(sets))).drop("parts")
 
 
@@ -289,7 +285,8 @@ def connected(links: DataFrame, own: DataFrame) -> DataFrame:
     texts = stored(members.join(doubtful, "family", "left_semi").join(own, "id").select("family", "id", "text")
                    .dropDuplicates(["id"]), "doubtful-texts")
     size = F.greatest(F.lit(1 / PART), F.length("text") / PART_CHARS)
-    exact = (dealt(texts, "family", size).select("deal", "id", "text").repartition("deal")
+    parts = texts.groupBy("family").agg(F.ceil(F.sum(size)).cast("int").alias("parts"))
+    exact = (dealt(texts, "family", parts).select("deal", "id", "text").repartition("deal")
              .sortWithinPartitions("deal", "id").mapInArrow(_exact_links, "a long, b long"))
     return (members.join(doubtful, "family", "left_anti").select("id", F.col("family").alias("root"))
             .union(components(exact).select("id", "root")))
@@ -311,9 +308,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     distinct = stored(distinct, "distinct-texts")
     buckets = distinct.select("id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").count().where("count > 1").select("band")
-    members = (buckets.join(shared, "band").join(distinct.select("id", "signature"), "id")
-               .select("band", "id", "signature").repartition("band").sortWithinPartitions("band", "id"))
+    shared = buckets.groupBy("band").count().where("count > 1")
+    parts = shared.where(F.col("count") > BLOCK).select("band", F.ceil(F.col("count") * 2 / BLOCK).cast("int").alias("parts"))
+    members = (dealt(buckets.join(shared.select("band"), "band"), "band", parts)
+               .join(distinct.select("id", "signature"), "id")
+               .select("deal", "id", "signature").repartition("deal").sortWithinPartitions("deal", "id"))
     links = stored(members.mapInArrow(_bucket_links, "a long, b long, share double")
                    .groupBy("a", "b").agg(F.max("share").alias("share")), "links")
     groups = connected(links, own)

@@ -183,6 +183,15 @@ def test_near_copies_at_the_limit_match_brute_force(spark):
     assert 12 < len(set(group)) < len(texts)
 
 
+def test_near_copies_at_both_ends_of_a_crowded_bucket(spark):
+    # Texts made up with a common part, all just under 0.8; the first 30 and last 30 are pairs just above.
+    n, common = 10_000, " ".join(WORDS[:88])
+    twin = lambda k: min(k, n - 1 - k) if min(k, n - 1 - k) < 30 else k
+    texts = [" ".join([common, *[f"t{twin(k)}w{j}" for j in range(2)], *[f"o{k}w{j}" for j in range(10)]]) for k in range(n)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert [r.group for r in near_copies.near_copies(df).orderBy("id").collect()] == [twin(k) for k in range(n)]
+
+
 def test_signatures_estimate_weighted_similarity():
     a = np.arange(400).astype(np.uint64)
     code, text = np.r_[a, a[50:], a[:50] + np.uint64(9999)], np.r_[np.zeros(400, int), np.ones(400, int)]
