@@ -1,7 +1,8 @@
 """Replace personal data with surrogates that keep a text natural and its links intact.
 
 Mail and network addresses, phone, card and account numbers and titled names are found by
-pattern.  A surrogate is derived from a secret key and the entity, so an entity has the same
+pattern; a name found behind a title is also found where it stands alone in the same text.  A
+surrogate is derived from a secret key and the entity, so an entity has the same
 surrogate wherever it occurs.  It keeps type and format: separators, letter case, a phone's
 country code; a name keeps its title, the title's gender and its script.
 
@@ -34,6 +35,9 @@ ENTITY = "|".join(PATTERNS.values())
 # Texts without a digit, an at sign or a title hold no entity; most texts are done with this.
 HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
 
+# Country codes tell their own length, however a number is written.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d(?:\D*\d){2})"
+
 # First names by gender and script, and syllables that surnames are made of.
 FIRST_NAMES = {
     "latin": {True: ["Anna", "Clara", "Emma", "Julia", "Laura", "Maria", "Nora", "Sofia"],
@@ -75,9 +79,13 @@ def _draw(draws: Column, k: Column) -> Column:
 
 
 def _redrawn(m: Column, draws: Column, first: Column) -> Column:
-    """The value with each letter and digit from ``first`` on replaced by another of its kind."""
+    """The value with each letter and digit from ``first`` on replaced by another of its kind.
+
+    Separators do not count for the draws, so all written forms of a value get the same ones.
+    """
     def char(k: Column) -> Column:
-        c, v = F.substring(m, k, F.lit(1)), _draw(draws, k)
+        c = F.substring(m, k, F.lit(1))
+        v = _draw(draws, F.length(F.regexp_replace(F.substring(m, F.lit(1), k), r"[^\p{L}\d]", "")))
         return (F.when((k < first) | ~c.rlike(r"[\p{L}\d]"), c).when(c.rlike(r"\d"), (v % 10).cast("string"))
                 .when(c.rlike(r"\p{Lu}"), F.char(65 + v % 26)).otherwise(F.char(97 + v % 26)))
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(m)), char), "")
@@ -108,7 +116,7 @@ def surrogate(m: Column, key: str, turn: Column) -> Column:
     """The replacement of a match; ``turn`` counts the draws of its entity before this one."""
     draws = _draws(key, entity(m), turn)
     octets = F.concat_ws(".", *[(_draw(draws, F.lit(k)) % 254 + 1).cast("string") for k in range(4)])
-    country = F.length(F.regexp_extract(m, r"^(\+\d{1,3}(?=[ .(-]))", 1))
+    country = F.length(F.regexp_extract(m, COUNTRY, 0))
     local = _redrawn(F.substring_index(m, "@", 1), draws, F.lit(1))
     host = F.concat(F.lit("mail"), (_draw(draws, F.lit(30)) % 1000).cast("string"), F.lit(".example"))
     return (F.when(_is(m, "name"), _name(m, key, turn)).when(_is(m, "mail"), F.concat(local, F.lit("@"), host))
@@ -136,6 +144,22 @@ def collisions(mentions: DataFrame, key: str) -> DataFrame:
                                .withColumn("turn", turn).drop("again")), "settled")
 
 
+def _known_names(names: Column, key: str, turn) -> Column:
+    """Surnames, then first names, of titled names in small letters, each with its surrogate."""
+    def words(pattern: str) -> Column:
+        return F.transform(names, lambda m: F.struct(
+            F.lower(F.regexp_extract(m, pattern, 1)).alias("word"),
+            F.initcap(F.regexp_extract(_name(m, key, turn(m)), pattern, 1)).alias("mask")))
+    return F.filter(F.concat(words(r"(\p{L}+)$"), words(r" (\p{L}+) \p{L}+$")), lambda n: n["word"] != "")
+
+
+def _with_names(known: Column) -> Column:
+    """The pattern of all entities and of the known names standing alone, capitalized or in capitals."""
+    words = F.transform(known, lambda n: F.concat_ws("|", F.initcap(n["word"]), F.upper(n["word"])))
+    alone = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(F.array_distinct(words), "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(known) > 0, alone).otherwise(ENTITY)
+
+
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """The same rows with all personal data in ``text_col`` replaced and counted in ``count_col``.
 
@@ -151,10 +175,20 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     own = own.withColumn("hash", F.md5(F.col("doc")[text_col])).join(turns, "hash", "left")
     text = F.col("doc")[text_col]
-    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
-    between = F.split(text, ENTITY)
     turn = lambda m: F.coalesce(F.try_element_at("turns", m), F.lit(0))
-    pieces = F.transform("found", lambda m, k: F.concat(F.get("between", k), surrogate(m, key, turn(m))))
+    names = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(NAME), F.lit(0)))
+    own = own.withColumn("names", F.coalesce(names, F.array().cast("array<string>")))
+    own = own.withColumn("known", _known_names(F.col("names"), key, turn))
+    own = own.withColumn("pattern", _with_names(F.col("known")))
+    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.col("pattern"), F.lit(0)))
+    between = F.split(text, F.col("pattern"))
+
+    def mask(m: Column) -> Column:
+        name = F.get(F.filter("known", lambda n: n["word"] == F.lower(m)), F.lit(0))["mask"]
+        alone = F.when(m == F.upper(m), F.upper(name)).otherwise(name)
+        return F.when(m.rlike(r"^\p{L}+$"), alone).otherwise(surrogate(m, key, turn(m)))
+
+    pieces = F.transform("found", lambda m, k: F.concat(F.get("between", k), mask(m)))
     replaced = F.when(F.size("found") > 0, F.concat(F.array_join(pieces, ""), F.element_at("between", -1))).otherwise(text)
     return (own.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
             .withColumn("between", F.when(F.size("found") > 0, between))

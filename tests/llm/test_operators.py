@@ -124,6 +124,18 @@ def test_weak_secrets_need_a_partner():
     assert secret_scan.redact('password = "hunter22" end') == 'password = "hunter22" end'.replace('password = "hunter22', "<assign>")
 
 
+def test_surrogates_follow_an_entity_through_its_forms(spark):
+    # People and numbers made up for the test.
+    texts = ["4111 1111 1111 1111 or 4111111111111111", "+44 (020) 555-1234 or +440205551234",
+             "Mrs. Anna Berg called. Berg paid, BERG left, Anna Berg too; Bergen stays."]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    card, phone, name = [r.text for r in surrogates.with_surrogates(df, "key").orderBy("id").collect()]
+    for text in (card, phone):
+        assert len({re.sub(r"\D", "", x) for x in text.split(" or ")}) == 1 and text not in texts
+    first, last = re.match(r"Mrs\. (\w+) (\w+) called", name).groups()
+    assert last != "Berg" and name == f"Mrs. {first} {last} called. {last} paid, {last.upper()} left, {first} {last} too; Bergen stays."
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # People and numbers made up for the test.
     texts = ["Mail anna.b7@site.example or Mrs. Anna Berg, +44 (020) 555-1234.", "Frau Berg and MR PAUL STONE; 10.1.2.3",
