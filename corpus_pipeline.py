@@ -24,10 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = near_copies.near_copies(docs)
-    return docs.join(groups.where("id = group").select(F.col("id").alias("doc_id")).distinct(), "doc_id",
-                     "left_semi")
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Rows are told apart by a key of their own, so ids may be null or repeated; null comes last.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("doc")), "rows")
+    groups = near_copies.near_copies(rows.select("id", "doc.text"), "id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
+    first = (groups.join(rows.select("id", "doc.doc_id"), "id").groupBy("group")
+             .agg(F.min_by("id", order).alias("id")).select("id"))
+    return rows.join(first, "id", "left_semi").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from saleslake.llm import (chat, mixing, near_copies, neighbours, packing, passages, quality_model, repetition,
                            secret_scan, surrogates)
 
@@ -172,6 +173,13 @@ def test_near_copies(spark, none):
     assert near_copies.near_copies(none).isEmpty()
 
 
+def test_one_of_each_group_stays_with_null_and_repeated_ids(spark):
+    rows = [(None, BASE[0]), (None, BASE[1]), (5, BASE[2]), (5, BASE[2]), (7, BASE[3]), (6, BASE[3]), (None, BASE[3]), (5, BASE[4])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, df, "").collect()]
+    assert Counter(kept) == Counter([rows[0], rows[1], rows[2], rows[5], rows[7]])
+
+
 def test_near_copies_at_the_limit_match_brute_force(spark):
     # Families made up so that their members' similarities lie on both sides of 0.8.
     own, texts = random.Random(8), []
