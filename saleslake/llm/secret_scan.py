@@ -3,7 +3,8 @@
 Strong patterns stand alone: an assignment to a password-like name, a cloud access key id, a
 long hexadecimal string.  A random-looking value or a login name on its own proves nothing.
 Such weak candidates are reported only where complementary parts meet in one scope: a value
-needs a login, an access key id or an endpoint nearby, a login needs a value.  The parts are
+needs a login, an access key id or an endpoint nearby, a login needs a value.  There a short
+value counts too if a name such as pass or key, or its place in a URL, marks it.  The parts are
 matched by an interval join over their sorted positions, so no pair is ever listed.
 """
 
@@ -32,6 +33,9 @@ LOGIN = re.compile(r"""\b(?:user(?:name|_id)?|login|account|client_?id)["']?\x20
                    r"([A-Za-z0-9@._-]{3,})", re.ASCII | re.IGNORECASE)
 ENDPOINT = re.compile(r"""[a-z][a-z0-9+.-]*://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]"""
                       r"""\x20*["']?[A-Za-z0-9.-]+""", re.ASCII | re.IGNORECASE)
+NAMED = re.compile(r"""(?<![A-Za-z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|pw|secret|token|(?:[a-z]+_)?key)["']?"""
+                   r"""\x20*[:=]\x20*["']?([^\s"'<>,;]{4,})""", re.ASCII | re.IGNORECASE)
+URL_LOGIN = re.compile(r"""://([^\s/:@"'<>]*):([^\s/@"'<>]+)@""")
 VALUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -59,19 +63,25 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if named:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if named or access:
-        logins = [m.span() for m in LOGIN.finditer(text)] if named else []
+        urls = list(URL_LOGIN.finditer(text)) if "://" in text else []
+        inside = {k for m in urls for k in range(*m.span())}
+        logins = [m.span() for m in LOGIN.finditer(text) if m.start() not in inside] if named else []
+        logins += [m.span(1) for m in urls if m[1]]
         ends = [m.start() for m in ENDPOINT.finditer(text)] if named else []
         partners = sorted([a for a, _ in access] + [a for a, _ in logins] + ends)
         if partners:
             taken = sorted(found, key=lambda s: s[1])
-            firsts = [s[1] for s in taken]
             values = []
-            for m in VALUE.finditer(text):
-                a, b = m.span()
-                before = bisect_left(firsts, b)
-                known = before and taken[before - 1][2] > a
-                if not known and looks_random(m[0]) and near(partners, a, b):
-                    values.append((a, b))
+            marked = [m.span(2) for m in urls]
+            marked += [m.span(1) for m in NAMED.finditer(text) if m.start(1) not in inside] if named else []
+            random = [m.span() for m in VALUE.finditer(text) if looks_random(m[0])]
+            for spans in (marked, random):
+                known = sorted([s[1:] for s in taken] + values)
+                firsts = [a for a, _ in known]
+                for a, b in spans:
+                    before = bisect_left(firsts, b)
+                    if not (before and known[before - 1][1] > a) and near(partners, a, b):
+                        values.append((a, b))
             secrets = sorted([a for a, _ in values] + [s[1] for s in taken if s[0] != "access"])
             found += [("value", a, b) for a, b in values]
             found += [("login", a, b) for a, b in logins if near(secrets, a, b)]

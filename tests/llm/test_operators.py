@@ -125,6 +125,13 @@ def test_weak_secrets_need_a_partner():
     assert secret_scan.redact('password = "hunter22" end') == 'password = "hunter22" end'.replace('password = "hunter22', "<assign>")
 
 
+def test_short_credentials_count_beside_their_partners():
+    # Credentials made up for the test.
+    assert secret_scan.redact("host: db1 user: bob pass: hunter22") == "host: db1 <login> pass: <value>"
+    assert secret_scan.redact("see postgres://bob:hunter22@db1/x") == "see postgres://<login>:<value>@db1/x"
+    assert secret_scan.find_secrets("the pass: hunter22 alone") == []
+
+
 def test_surrogates_follow_an_entity_through_its_forms(spark):
     # People and numbers made up for the test.
     texts = ["4111 1111 1111 1111 or 4111111111111111", "+44 (020) 555-1234 or +440205551234",
