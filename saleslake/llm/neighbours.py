@@ -71,15 +71,26 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(length, pa.float64())], ["id", "vector", "length"])
 
 
+def unpacked(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Directions, and lengths as shares of the longest, from rows of code bytes."""
+    v = codes[:, :-8].astype(np.float32)
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    return v, np.ascontiguousarray(codes[:, -8:]).view("<f8")[:, 0]
+
+
 def _codes(longest: float, seed: int) -> Callable:
-    """Short forms of the vectors, all of length 1, with the block and place they sort to."""
+    """Short forms of the vectors, with the block and place they sort to.
+
+    Components are rounded on each vector's own scale and its length follows as a float, so
+    one long vector takes no precision from the others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                v = matrix(batch.column(1), "<f8") / longest
-                last = np.sqrt(np.maximum(0, 1 - (v * v).sum(1)))
-                v = np.column_stack([v, last])
-                small = np.rint(v * (127 / np.abs(v).max(1, keepdims=True))).astype(np.int8)
+                v = matrix(batch.column(1), "<f8")
+                length = np.sqrt((v * v).sum(1)) / longest
+                v = v / np.abs(v).max(1, keepdims=True)
+                small = np.column_stack([np.rint(v * 127).astype(np.int8), length[:, None].view(np.int8)])
                 sides = v @ np.random.default_rng(seed).standard_normal((v.shape[1], 16 * DRAWS))
                 bits = (sides > 0).reshape(len(v), DRAWS, 16) @ (1 << np.arange(15, -1, -1))
                 yield pa.RecordBatch.from_arrays(
@@ -90,18 +101,19 @@ def _codes(longest: float, seed: int) -> Callable:
 
 def _best(ids: np.ndarray, codes: np.ndarray, count: int, fresh: np.ndarray | None = None,
           worst: np.ndarray | None = None) -> pa.RecordBatch:
-    """The nearest others of each member of a group.
+    """The nearest others of each member of a group, by half the squared distance below zero.
 
     With ``fresh``, two members that are both old have met here before and are left out; with
     ``worst``, so is whatever is no nearer than that to a member.
     """
-    v = codes.astype(np.float32)
-    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v, length = unpacked(codes)
+    added = np.sqrt(np.maximum(0, 1 - length * length))
     count = min(count, len(ids) - 1)
     parts = []
     for at in range(0, len(ids), 512):
         rows = slice(at, at + 512)
-        like = v[rows] @ v.T
+        like = v[rows] @ v.T * np.outer(length[rows], length) - (1 - np.outer(added[rows], added))
+        like = like.astype(np.float32)
         like[np.arange(len(like)), np.arange(at, at + len(like))] = -np.inf
         if fresh is not None:
             like[~(fresh[rows, None] | fresh)] = -np.inf
@@ -168,7 +180,7 @@ def neighbour_graph(codes: DataFrame) -> DataFrame:
         worst = graph.where(F.col("place") == NEIGHBOURS).select(F.col("a").alias("id"), F.col("near").alias("worst"))
         meeting = (forward.union(reverse).groupBy("at", "id").agg(F.max("fresh").alias("fresh"))
                    .join(codes.join(worst, "id", "left"), "id")
-                   .select("at", "id", "code", "fresh", F.coalesce("worst", F.lit(-2.0)).cast("float").alias("worst"))
+                   .select("at", "id", "code", "fresh", F.coalesce("worst", F.lit(-3.0)).cast("float").alias("worst"))
                    .repartition("at").sortWithinPartitions("at"))
         met = meeting.mapInArrow(_meeting_links, LINKS).withColumn("fresh", F.lit(1))
         graph = kept(graph.select("a", "b", "near", F.lit(0).alias("fresh")).union(met))
@@ -191,9 +203,8 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query, floor, own, others, codes = (batch.column(k).to_pylist() for k in range(5))
         rows = []
         for q, low, code, ids, near in zip(query, floor, own, others, codes):
-            v = np.frombuffer(near, np.int8).reshape(-1, len(code)).astype(np.float32)
-            c = np.frombuffer(code, np.int8).astype(np.float32)
-            like = v @ c / (np.sqrt((v * v).sum(1)) * np.sqrt(c @ c))
+            v, length = unpacked(np.frombuffer(near, np.int8).reshape(-1, len(code)))
+            like = v @ unpacked(np.frombuffer(code, np.int8)[None])[0][0] * length
             keep = like > low
             rows.append((np.full(keep.sum(), q), np.frombuffer(ids, np.int64)[keep], like[keep].astype(np.float32)))
         parts = [np.concatenate(x) for x in zip(*rows)] if rows else [np.zeros(0, k) for k in ("i8", "i8", "f4")]
@@ -230,8 +241,7 @@ def graph_search(graph: DataFrame, codes: DataFrame, starts: DataFrame) -> DataF
     # Kept by node across the steps, so that only the small set of opened nodes moves.
     index = stored(packed, "index").repartition(parts, "a").persist()
     # A query has nothing in the added component, so nearness to it orders by inner product.
-    code = F.concat(F.substring("code", 1, F.length("code") - 1), F.lit(bytearray(1)))
-    own = codes.select(F.col("id").alias("query"), code.alias("own")).join(starts, "query", "left_semi")
+    own = codes.select(F.col("id").alias("query"), F.col("code").alias("own")).join(starts, "query", "left_semi")
     own = stored(own, "walks")
     step = lambda rows: stored(rows.repartition("query").sortWithinPartitions("query").mapInArrow(
         _views, "query long, node long, near float, state int, floor float"), "view")

@@ -80,6 +80,18 @@ def test_nearest_finds_most_of_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).isEmpty()
 
 
+def test_one_long_vector_leaves_the_others_found(spark):
+    v = np.random.default_rng(2).standard_normal((3000, 16))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v[7] *= 100
+    df = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("id") % 50 == 0).toPandas()
+    score = v[::50] @ v.T
+    score[np.arange(60), np.arange(0, 3000, 50)] = -np.inf
+    best = {(50 * q, k) for q, row in enumerate(score) for k in np.argsort(-row)[:20]}
+    assert len(best & set(zip(found.query_id, found.id))) >= 0.9 * len(best)
+
+
 @pytest.mark.parametrize("tokens", [60, 2048])
 def test_chat_reads_back_exactly(spark, tokens):
     # Turns made up to look like the template and its escapes.
