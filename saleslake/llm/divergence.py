@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,93 +24,151 @@ from saleslake.llm.tables import read, stored
 
 # Runs of ASCII letters and characters beyond ASCII; white space never lies inside one.
 TERM = r"([^\x00-\x40\x5B-\x60\x7B-\x7F]+)"
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
 
+# Chunks of more bytes, such as code without spaces, are cut between their terms as well.
+LONG_CHUNK = 64
 # Bytes of text counted at a time within a task.
-SLICE = 1 << 24
+SLICE = 1 << 25
+# Bits of a filter for chunks.  More chunks than that make it let more through, never less.
+FILTER_BITS = 1 << 26
 
 
 def _codes(column: pa.DictionaryArray) -> np.ndarray:
     return column.indices.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _counted(docs: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
-    lists = pc.ascii_split_whitespace(docs["text"].cast(pa.large_string()))
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Non-empty chunks of texts and the number of the text each lies in."""
+    lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     chunks, owner = pc.list_flatten(lists), pc.list_parent_indices(lists)
     real = pc.not_equal(chunks, "")
-    chunks, owner = chunks.filter(real).dictionary_encode(), owner.filter(real).to_numpy(zero_copy_only=False)
-    n = max(len(chunks.dictionary), 1)
-    pairs, uses = np.unique(owner.astype(np.int64) * n + _codes(chunks), return_counts=True)
-    doc, chunk = np.divmod(pairs, n)
-    lang, source = docs["lang"].dictionary_encode(), docs["source"].dictionary_encode()
-    group = _codes(lang) * len(source.dictionary) + _codes(source)
-    held, first, at, n_docs = np.unique(group[doc] * n + chunk, return_index=True, return_inverse=True,
-                                        return_counts=True)
-    common = n_docs >= min_docs
-    rare = np.flatnonzero(~common[at])
-    total = np.zeros(len(held), np.int64)
-    np.add.at(total, at, uses)
-    pick = np.concatenate([first[common], rare])
-    row = pa.array(doc[pick])
-    ids = docs["doc"].to_numpy(zero_copy_only=False)[doc[pick]]
-    return pa.RecordBatch.from_arrays(
-        [docs["lang"].take(row), docs["source"].take(row), chunks.dictionary.take(pa.array(chunk[pick])),
-         pa.array(ids, pa.int64(), mask=np.arange(len(pick)) < common.sum()),
-         pa.array(np.concatenate([n_docs[common], np.ones(len(rare), np.int64)])),
-         pa.array(np.concatenate([total[common], uses[rare]]))],
-        ["lang", "source", "chunk", "doc", "docs", "uses"])
-
-
-def _count_chunks(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, offsets = ta.text_bytes(batch["text"])
-        for first, last in ta.groups(offsets, SLICE):
-            yield _counted(batch.slice(first, last - first), min_docs)
+    return chunks.filter(real), owner.filter(real).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def chunk_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """White-space chunks of ``docs`` (``lang``, ``source``, ``text``), counted within each task.
+@dataclass
+class Counted:
+    """Chunks of some documents: one entry per document and distinct chunk in it."""
 
-    A chunk that at least ``min_docs`` documents of one slice hold is one row with a null ``doc``.
-    A rarer one keeps a row per document with that document's number, so documents can still be
-    told apart.  ``docs`` and ``uses`` add up to the documents and occurrences of a chunk.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("doc"), "lang", "source", "text")
-    schema = "lang string, source string, chunk string, doc long, docs long, uses long"
-    return rows.mapInArrow(partial(_count_chunks, min_docs=min_docs), schema)
+    names: pa.Array
+    doc: np.ndarray
+    chunk: np.ndarray
+    uses: np.ndarray
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Counted]]:
+    for batch in batches:
+        _, offsets = ta.text_bytes(batch["text"])
+        for first, last in ta.groups(offsets, SLICE):
+            docs = batch.slice(first, last - first)
+            chunks, owner = _split(docs["text"])
+            long = pc.greater(pc.binary_length(chunks), LONG_CHUNK)
+            if pc.any(long).as_py():
+                parts, inner = _split(pc.replace_substring_regex(chunks.filter(long), BETWEEN_TERMS, " "))
+                is_long = long.to_numpy(zero_copy_only=False)
+                owner = np.concatenate([owner[~is_long], owner[is_long][inner]])
+                chunks = pa.concat_arrays([chunks.filter(pc.invert(long)), parts])
+            chunks = chunks.dictionary_encode()
+            n = max(len(chunks.dictionary), 1)
+            pairs, uses = np.unique(owner * n + _codes(chunks), return_counts=True)
+            yield docs, Counted(chunks.dictionary, *np.divmod(pairs, n), uses)
+
+
+def _count_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents per language and chunk within each slice."""
+    for docs, found in _counted(batches):
+        lang = docs["lang"].dictionary_encode()
+        n = max(len(found.names), 1)
+        keys, held = np.unique(_codes(lang)[found.doc] * n + found.chunk, return_counts=True)
+        yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(keys // n)),
+                                          found.names.take(pa.array(keys % n)), pa.array(held)],
+                                         ["lang", "chunk", "docs"])
+
+
+def _bits(chunks: pa.Array) -> np.ndarray:
+    """The filter bit of each chunk."""
+    return (ta.words(*ta.text_bytes(chunks)).code % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _chunk_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_bits(batch["chunk"]) + 1)], ["bit"])
+
+
+def chunk_filter(chunks: DataFrame) -> np.ndarray:
+    """Which filter bits the column ``chunk`` sets: always ``FILTER_BITS`` bits, however many chunks."""
+    parts = (chunks.select("chunk").mapInArrow(_chunk_bits, "bit long")
+             .groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    out = np.zeros((-(-FILTER_BITS // 32768), 4096), np.uint8)
+    for part, bits in parts:
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch], wanted: Broadcast, unsure: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Occurrences of wanted chunks per language and source, and per document of unsure ones."""
+    def passes(bits: np.ndarray, chunk_filter: np.ndarray) -> np.ndarray:
+        return (chunk_filter[bits >> 3] >> (bits & 7) & 1).astype(bool)
+
+    for docs, found in _counted(batches):
+        bits = _bits(found.names)
+        keep = passes(bits, wanted.value)[found.chunk]
+        doc, chunk, uses = found.doc[keep], found.chunk[keep], found.uses[keep]
+        lang, source = docs["lang"].dictionary_encode(), docs["source"].dictionary_encode()
+        group = (_codes(lang) * len(source.dictionary) + _codes(source))[doc]
+        single = passes(bits, unsure.value)[chunk]
+        # A document number of its own keeps the rows of unsure chunks apart.
+        apart = np.where(single, doc + 1, 0)
+        order = np.lexsort((apart, chunk, group))
+        key = np.stack([group, chunk, apart])[:, order]
+        first = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(0)][:len(order)])
+        row = pa.array(doc[order[first]])
+        ids = docs["doc"].to_numpy(zero_copy_only=False)[doc[order[first]]]
+        yield pa.RecordBatch.from_arrays(
+            [docs["lang"].take(row), docs["source"].take(row), found.names.take(pa.array(key[1, first])),
+             pa.array(ids, pa.int64(), mask=key[2, first] == 0),
+             pa.array(np.add.reduceat(uses[order], first) if len(first) else uses)],
+            ["lang", "source", "chunk", "doc", "uses"])
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Occurrences per ``lang``, ``source`` and ``term`` of the terms that at least ``min_docs``
     documents of the language hold.
 
-    Different chunks of one document can hold the same term (``Word`` and ``word,``), so adding up
-    the documents of a term's chunks may count too many.  The largest of them is a lower bound and
-    their sum an upper one; only where the limit lies between are documents compared one by one,
-    and each chunk of such a term is rare enough to have kept its document numbers.
+    A first pass counts the documents of each chunk.  Different chunks of one document can hold the
+    same term (``Word`` and ``word,``), so the documents of a term are only bounded by this: at least
+    those of its most common chunk, at most those of all.  A second pass counts the occurrences of
+    chunks whose terms can reach the limit.  Where the limit lies between the bounds it also keeps
+    the documents apart; such chunks have fewer than ``min_docs`` documents each.
     """
-    pieces = stored(chunk_counts(docs, min_docs), "chunks")
-    counts = pieces.groupBy("lang", "source", "chunk").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+    spark = docs.sparkSession
+    docs = docs.select(F.monotonically_increasing_id().alias("doc"), "lang", "source", "text")
+    held = stored(docs.select("lang", "text").mapInArrow(_count_docs, "lang string, chunk string, docs long")
+                  .groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")), "chunks")
     lower = F.translate("found", string.ascii_uppercase, string.ascii_lowercase)
-    terms = (pieces.select("chunk").distinct()
+    terms = (held.select("chunk").distinct()
              .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(1))).alias("found"))
              .groupBy("chunk", lower.alias("term")).agg(F.count("*").alias("times")))
-    tagged = stored(counts.join(terms, "chunk"), "terms")
-
-    bounds = (tagged.groupBy("lang", "term", "chunk").agg(F.sum("docs").alias("docs"))
-              .groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
-              .where(F.col("most") >= min_docs))
-    unsure = bounds.where(F.col("least") < min_docs).select("lang", "term")
-    chunks = tagged.join(unsure, ["lang", "term"], "left_semi").select("lang", "term", "chunk").distinct()
-    proven = (pieces.where("doc is not null").select("lang", "chunk", "doc").join(chunks, ["lang", "chunk"])
-              .select("lang", "term", "doc").distinct()
-              .groupBy("lang", "term").agg(F.count("*").alias("docs"))
-              .where(F.col("docs") >= min_docs).select("lang", "term"))
-    kept = bounds.where(F.col("least") >= min_docs).select("lang", "term").union(proven)
-    return (tagged.join(kept, ["lang", "term"], "left_semi").groupBy("lang", "source", "term")
-            .agg(F.sum(F.col("uses") * F.col("times")).alias("count")))
+    chunks_of = Window.partitionBy("lang", "term")
+    wanted = stored(held.join(terms, "chunk").withColumn("most", F.sum("docs").over(chunks_of))
+                    .withColumn("least", F.max("docs").over(chunks_of)).where(F.col("most") >= min_docs)
+                    .select("lang", "chunk", "term", "times", (F.col("least") < min_docs).alias("unsure")), "terms")
+
+    filters = [spark.sparkContext.broadcast(chunk_filter(c)) for c in (wanted, wanted.where("unsure"))]
+    uses = stored(docs.mapInArrow(partial(_count_uses, wanted=filters[0], unsure=filters[1]),
+                                  "lang string, source string, chunk string, doc long, uses long")
+                  .groupBy("lang", "source", "chunk", "doc").agg(F.sum("uses").alias("uses"))
+                  .join(wanted, ["lang", "chunk"])
+                  .groupBy("lang", "source", "term", "unsure", F.when(F.col("unsure"), F.col("doc")).alias("doc"))
+                  .agg(F.sum(F.col("uses") * F.col("times")).alias("count")), "uses")
+    rare = (uses.where("unsure").groupBy("lang", "term").agg(F.count("*").alias("docs"))
+            .where(F.col("docs") < min_docs))
+    return (uses.join(rare, ["lang", "term"], "left_anti").groupBy("lang", "source", "term")
+            .agg(F.sum("count").alias("count")))
 
 
 def share(count: Column, total: Column, n_terms: Column) -> Column:
