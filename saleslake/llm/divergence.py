@@ -32,7 +32,7 @@ SCALE = 1_000_000_000
 # Chunks of more bytes, such as code without spaces, are cut between their terms as well.
 LONG_CHUNK = 64
 # Bytes of text counted at a time within a task.
-SLICE = 1 << 25
+SLICE = 1 << 23
 # Bits of a filter for chunks.  More chunks than that make it let more through, never less.
 FILTER_BITS = 1 << 26
 
@@ -183,6 +183,32 @@ def gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
+def _common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each two sources add to their gap by the terms that both use.
+
+    A row holds a term's language and the sources that use it.  Sources next to each other in these
+    lists are paired first, then those two apart and so on, so memory stays in proportion to a batch.
+    """
+    gap = lambda p, q: (p - q) ** 2 // (p + q)
+    for batch in batches:
+        uses, term = pc.list_flatten(batch["uses"]), pc.list_parent_indices(batch["uses"]).to_numpy()
+        lang, source = batch["lang"].dictionary_encode(), uses.field("source").dictionary_encode()
+        p, rest = (uses.field(c).to_numpy() for c in ("p", "rest"))
+        n, code, lang_code = len(source.dictionary), _codes(source), _codes(lang)[term]
+        for apart in range(1, len(term)):
+            one = np.flatnonzero(term[apart:] == term[:-apart])
+            if not len(one):
+                break
+            two = one + apart
+            more = gap(p[one], p[two]) - gap(p[one], rest[two]) - gap(rest[one], p[two]) + gap(rest[one], rest[two])
+            pairs, at = np.unique((lang_code[one] * n + code[one]) * n + code[two], return_inverse=True)
+            total = np.zeros(len(pairs), np.int64)
+            np.add.at(total, at, more)
+            yield pa.RecordBatch.from_arrays(
+                [lang.dictionary.take(pa.array(pairs // n // n)), source.dictionary.take(pa.array(pairs // n % n)),
+                 source.dictionary.take(pa.array(pairs % n)), pa.array(total)], ["lang", "source", "item", "value"])
+
+
 def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
     """How the sources of each language differ: in all, pair by pair, and by which terms.
 
@@ -220,13 +246,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
            .where("source != item")
            .groupBy("lang", "source", "item").agg(F.sum(F.col("n") * (gap(F.col("p"), F.col("other")) - missing))
                                                   .alias("value")))
-    mine = used.select("lang", "term", "source", "p", "rest")
-    theirs = used.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"),
-                         F.col("rest").alias("other"))
-    both = (mine.join(theirs, ["lang", "term"]).where("source < item")
-            .groupBy("lang", "source", "item")
-            .agg(F.sum(gap(F.col("p"), F.col("q")) - gap(F.col("p"), F.col("other"))
-                       - gap(F.col("rest"), F.col("q")) + missing).alias("value")))
+    both = (used.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "rest")).alias("uses"))
+            .select("lang", "uses").mapInArrow(_common_terms, "lang string, source string, item string, value long"))
     swapped = lambda df: df.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
     start = pairs.select("lang", "source", "item", F.coalesce(F.col("v") * missing, none).alias("value"))
     pair = (start.unionByName(one).unionByName(swapped(one)).unionByName(both).unionByName(swapped(both))
@@ -235,8 +256,9 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = pair.select("lang", "source", F.lit("pair").alias("part"), "item", "value",
                          F.row_number().over(order).alias("rank"))
-    lang_share = share(F.col("lang_count"), F.col("lang_total"), F.col("v"))
-    term = (used.join(langs, ["lang", "term"]).withColumn("q", lang_share).where("p > q")
+    lang_shares = langs.join(n_terms, "lang").select(
+        "lang", "term", share(F.col("lang_count"), F.col("lang_total"), F.col("v")).alias("q"))
+    term = (used.join(lang_shares, ["lang", "term"]).where("p > q")
             .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                     gap(F.col("p"), F.col("q")).alias("value"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms))
