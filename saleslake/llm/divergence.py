@@ -7,7 +7,6 @@ times is tokenised once.  Only counts are shuffled, never texts.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +24,7 @@ from saleslake.llm.tables import read, stored
 # Runs of ASCII letters and characters beyond ASCII; white space never lies inside one.
 TERM = r"([^\x00-\x40\x5B-\x60\x7B-\x7F]+)"
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+OUTSIDE = "".join(c for c in map(chr, range(128)) if not c.isalpha())
 MIN_DOCS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
@@ -51,7 +51,10 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass
 class Counted:
-    """Chunks of some documents: one entry per document and distinct chunk in it."""
+    """Chunks of some documents: one entry per document and distinct chunk in it.
+
+    ``names`` are in lower case and without the characters around a chunk that belong to no term.
+    """
 
     names: pa.Array
     doc: np.ndarray
@@ -72,9 +75,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
                 owner = np.concatenate([owner[~is_long], owner[is_long][inner]])
                 chunks = pa.concat_arrays([chunks.filter(pc.invert(long)), parts])
             chunks = chunks.dictionary_encode()
-            n = max(len(chunks.dictionary), 1)
-            pairs, uses = np.unique(owner * n + _codes(chunks), return_counts=True)
-            yield docs, Counted(chunks.dictionary, *np.divmod(pairs, n), uses)
+            names = pc.ascii_lower(pc.ascii_trim(chunks.dictionary, characters=OUTSIDE)).dictionary_encode()
+            code, n = _codes(names)[_codes(chunks)], max(len(names.dictionary), 1)
+            named = pc.not_equal(names.dictionary, "").to_numpy(zero_copy_only=False)[code]
+            pairs, uses = np.unique(owner[named] * n + code[named], return_counts=True)
+            yield docs, Counted(names.dictionary, *np.divmod(pairs, n), uses)
 
 
 def _count_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +94,12 @@ def _count_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bits(chunks: pa.Array) -> np.ndarray:
-    """The filter bit of each chunk."""
-    return (ta.words(*ta.text_bytes(chunks)).code % np.uint64(FILTER_BITS)).astype(np.int64)
+    """The filter bit of each chunk (of an empty one, the first)."""
+    data, offsets = ta.text_bytes(chunks)
+    found = ta.words(data, offsets)
+    bits = np.zeros(len(chunks), np.int64)
+    bits[found.text] = found.code % np.uint64(FILTER_BITS)
+    return bits
 
 
 def _chunk_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +149,7 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     documents of the language hold.
 
     A first pass counts the documents of each chunk.  Different chunks of one document can hold the
-    same term (``Word`` and ``word,``), so the documents of a term are only bounded by this: at least
+    same term (``word`` and ``word-for-word``), so the documents of a term are only bounded by this: at least
     those of its most common chunk, at most those of all.  A second pass counts the occurrences of
     chunks whose terms can reach the limit.  Where the limit lies between the bounds it also keeps
     the documents apart; such chunks have fewer than ``min_docs`` documents each.
@@ -149,10 +158,9 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     docs = docs.select(F.monotonically_increasing_id().alias("doc"), "lang", "source", "text")
     held = stored(docs.select("lang", "text").mapInArrow(_count_docs, "lang string, chunk string, docs long")
                   .groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")), "chunks")
-    lower = F.translate("found", string.ascii_uppercase, string.ascii_lowercase)
     terms = (held.select("chunk").distinct()
-             .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(1))).alias("found"))
-             .groupBy("chunk", lower.alias("term")).agg(F.count("*").alias("times")))
+             .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(1))).alias("term"))
+             .groupBy("chunk", "term").agg(F.count("*").alias("times")))
     chunks_of = Window.partitionBy("lang", "term")
     wanted = stored(held.join(terms, "chunk").withColumn("most", F.sum("docs").over(chunks_of))
                     .withColumn("least", F.max("docs").over(chunks_of)).where(F.col("most") >= min_docs)
