@@ -32,7 +32,7 @@ SCALE = 1_000_000_000
 # Chunks of more bytes, such as code without spaces, are cut between their terms as well.
 LONG_CHUNK = 64
 # Bytes of text counted at a time within a task.
-SLICE = 1 << 23
+SLICE = 1 << 22
 # Bits of a filter for chunks.  More chunks than that make it let more through, never less.
 FILTER_BITS = 1 << 26
 
