@@ -31,7 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LOGIN = re.compile(r"""\b(?:user(?:name|_id)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9@._-]{3,})", re.ASCII | re.IGNORECASE)
-ENDPOINT = re.compile(r"""[a-z][a-z0-9+.-]*://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]"""
+# A scheme is only looked for at the start of a run of its characters, so long runs are read once.
+ENDPOINT = re.compile(r"""(?<![a-z0-9+.-])[a-z0-9+.-]++://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]"""
                       r"""\x20*["']?[A-Za-z0-9.-]+""", re.ASCII | re.IGNORECASE)
 NAMED = re.compile(r"""(?<![A-Za-z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|pw|secret|token|(?:[a-z]+_)?key)["']?"""
                    r"""\x20*[:=]\x20*["']?([^\s"'<>,;]{4,})""", re.ASCII | re.IGNORECASE)
