@@ -30,7 +30,11 @@ JOINED, TAKEN = 16, 8
 # Rounds end when fewer than this share of all neighbours is new.
 SETTLED, MOST_ROUNDS = 0.05, 8
 # Vectors a query keeps in view, how many of them it opens at a time, and how many it scores exactly.
-VIEW, OPENED, EXACT, MOST_STEPS = 160, 40, 60, 30
+VIEW, OPENED, EXACT = 160, 80, 60
+# Links of each vector to random others, so that no cluster is cut off, and vectors they are drawn among.
+FAR, AMONG = 3, 256
+# Queries and vectors compared at once where the graph leaves a query short of neighbours.
+QUERIES_AT_ONCE, VECTORS_AT_ONCE = 256, 32768
 
 LINKS = "a long, b long, near float"
 
@@ -226,6 +230,15 @@ def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["query", "node", "near", "state", "floor"])
 
 
+def far_links(codes: DataFrame) -> DataFrame:
+    """Links between vectors that a random order puts next to each other."""
+    groups = codes.count() // AMONG + 1
+    place = F.xxhash64("id", "draw")
+    order = Window.partitionBy("draw", F.pmod(place, F.lit(groups))).orderBy(place, "id")
+    return (codes.select("id", F.explode(F.sequence(F.lit(1), F.lit(FAR))).alias("draw"))
+            .select(F.col("id").alias("a"), F.lead("id").over(order).alias("b")).where("b is not null"))
+
+
 def graph_search(graph: DataFrame, codes: DataFrame, starts: DataFrame) -> DataFrame:
     """Greedy search from the nodes in ``starts`` (column ``query``) for the nodes nearest to them.
 
@@ -235,7 +248,8 @@ def graph_search(graph: DataFrame, codes: DataFrame, starts: DataFrame) -> DataF
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     reverse = (graph.withColumn("back", nearest_first("b", then="a")).where(F.col("back") <= NEIGHBOURS)
                .select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = graph.select("a", "b").union(reverse).distinct()
+    far = far_links(codes)
+    links = graph.select("a", "b").union(reverse).union(far).union(far.select("b", "a")).distinct()
     packed = (links.join(codes.select(F.col("id").alias("b"), "code"), "b").select("a", "b", "code")
               .repartition("a").sortWithinPartitions("a").mapInArrow(_adjacency, "a long, others binary, codes binary"))
     # Kept by node across the steps, so that only the small set of opened nodes moves.
@@ -247,14 +261,12 @@ def graph_search(graph: DataFrame, codes: DataFrame, starts: DataFrame) -> DataF
         _views, "query long, node long, near float, state int, floor float"), "view")
     view = step(own.select("query", F.col("query").alias("node"), F.lit(1.0).cast("float").alias("near"),
                            F.lit(0).alias("state")))
-    for _ in range(MOST_STEPS):
+    while not view.where("state = 1").isEmpty():
         front = view.where("state = 1").join(own, "query").select("query", "floor", "own", "node")
         met = (front.repartition(parts, "node").join(index, F.col("node") == F.col("a"))
                .select("query", "floor", "own", "others", "codes")
                .mapInArrow(_opened, "query long, node long, near float").withColumn("state", F.lit(0)))
         view = step(view.drop("floor").union(met))
-        if view.where("state = 1").isEmpty():
-            break
     index.unpersist()
     return view.select("query", "node", "near")
 
@@ -264,6 +276,37 @@ def inner_product(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((matrix(a, "<f8") * matrix(b, "<f8")).sum(1) if len(a) else np.zeros(0))
 
 
+def _compared(k: int) -> Callable:
+    """The ``k`` best rows of one part of the table for each query of a block."""
+    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        if len(queries) and len(rows):
+            q, v = matrix(queries["vector"], "<f8"), matrix(rows["vector"], "<f8")
+            query, ids = queries["query"].to_numpy(), rows["id"].to_numpy()
+            score = np.stack([(v * own).sum(1) for own in q])
+            score[query[:, None] == ids] = -np.inf
+            best = np.lexsort((np.broadcast_to(ids, score.shape), -score))[:, :k]
+            found = [np.repeat(query, best.shape[1]), ids[best].ravel(), np.take_along_axis(score, best, 1).ravel()]
+            found = [x[found[2] > -np.inf] for x in found]
+        return pa.table(dict(zip(("query_id", "id", "score"), found)))
+    return run
+
+
+def all_compared(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The exact ``k`` nearest ``rows`` of each query, every block of queries against every part of the rows."""
+    blocks, parts = queries.count() // QUERIES_AT_ONCE + 1, rows.count() // VECTORS_AT_ONCE + 1
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = (queries.select("query", "vector", F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"))
+             .withColumn("part", every(parts)))
+    given = (rows.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
+             .withColumn("block", every(blocks)))
+    best = (asked.groupBy("block", "part").cogroup(given.groupBy("block", "part"))
+            .applyInArrow(_compared(k), "query_id long, id long, score double"))
+    ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+    return (best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "id", "score"))
+
+
 def nearest(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col: str = "vec_id",
             vector_col: str = "embedding", seed: int = 5) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row that ``is_query`` (a condition on ``id``) picks.
@@ -271,7 +314,10 @@ def nearest(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col: str = "ve
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score`` in double precision; ties go to
     the smaller id, and a row is not its own neighbour.  All vectors are of one length.  Rows
     whose id or vector is null, or whose vector is empty, zero or has a null or non-finite
-    component, take no part.  Every other row is indexed.  Empty input gives no row.
+    component, take no part.  Every other row is indexed.  Repeated ids are rows of their own, but
+    none is a neighbour of its own id.  Empty input gives no row.  Other columns are not read.
+
+    A query for which the graph search finds fewer than ``k`` is compared with all rows instead.
     """
     rows = stored(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
                   .mapInArrow(_usable, "id long, vector binary, length double"), "vectors")
@@ -292,9 +338,15 @@ def nearest(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col: str = "ve
     scored = (best.select("query", "node").join(vectors, "node").join(walks, "query")
               .select(F.col("query").alias("start"), "node", score.alias("score")))
     ranked = Window.partitionBy("query").orderBy(F.col("score").desc(), "id")
-    return (queries.select("query", "start").join(scored, "start").join(members, "node").where("query != id")
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select(F.col("query").alias("query_id"), "rank", "id", "score"))
+    result = stored(queries.select("query", "start").join(scored, "start").join(members, "node").where("query != id")
+                    .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+                    .select(F.col("query").alias("query_id"), "rank", "id", "score"), "nearest")
+    full = result.where(F.col("rank") == min(k, rows.count() - 1)).select(F.col("query_id").alias("query"))
+    short = queries.select("query", "vector").join(full, "query", "left_anti")
+    if short.isEmpty():
+        return result
+    exact = all_compared(short, rows, k)
+    return result.join(full.withColumnRenamed("query", "query_id"), "query_id", "left_semi").unionByName(exact)
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,6 +80,30 @@ def test_nearest_finds_most_of_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).isEmpty()
 
 
+def test_small_clusters_are_not_cut_off(spark):
+    """60 tight clusters of 15: each query needs neighbours beyond its own."""
+    gen = np.random.default_rng(4)
+    v = np.repeat(gen.standard_normal((60, 32)), 15, 0) + 0.001 * gen.standard_normal((900, 32))
+    df = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(v)], "vec_id long, embedding array<double>, rank int")
+    found = neighbours.nearest(df, F.col("id") % 20 == 0).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found.query_id.nunique() == 45
+    score = v[::20] @ v.T
+    score[np.arange(45), np.arange(0, 900, 20)] = -np.inf
+    best = np.argsort(-score, 1)[:, :20]
+    assert sum(len(set(g.id) & set(best[q // 20])) for q, g in found.groupby("query_id")) >= 0.9 * 900
+
+
+def test_all_compared_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 7)
+    monkeypatch.setattr(neighbours, "VECTORS_AT_ONCE", 50)
+    v = np.random.default_rng(5).integers(-3, 4, (200, 4)).astype(float)  # many ties
+    rows = spark.createDataFrame([(k, bytearray(x.tobytes())) for k, x in enumerate(v)], "id long, vector binary")
+    got = neighbours.all_compared(rows.where("id < 20").withColumnRenamed("id", "query"), rows, 6).collect()
+    want = [(q, r, int(i), float(v[q] @ v[i])) for q in range(20) for r, i in enumerate(
+        [i for i in np.lexsort((np.arange(200), -(v @ v[q]))) if i != q][:6], 1)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_one_long_vector_leaves_the_others_found(spark):
     v = np.random.default_rng(2).standard_normal((3000, 16))
     v /= np.linalg.norm(v, axis=1, keepdims=True)
