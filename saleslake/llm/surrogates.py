@@ -1,44 +1,63 @@
 """Replace personal data with surrogates that keep a text natural and its links intact.
 
-Mail and network addresses, phone, card and account numbers and titled names are found by
-pattern; a name found behind a title is also found where it stands alone in the same text.  A
-surrogate is derived from a secret key and the entity, so an entity has the same
+Mail and network addresses, phone, card and account numbers are found by pattern, names behind a
+title or by a common first name; the words of a name found are also found where they stand alone in
+the same text.  A surrogate is derived from a secret key and the entity, so an entity has the same
 surrogate wherever it occurs.  It keeps type and format: separators, letter case, a phone's
 country code; a name keeps its title, the title's gender and its script.
 
 Two entities may draw the same surrogate, or one that is somebody's real value.  All distinct
-entities are therefore compared, and those that collide draw again until none does.  Everything
-is built from DataFrame functions.
+entities are therefore compared, and those that collide draw again until none does.  Surnames are
+compared with each other, first names among people of one surname, so no two full names become one;
+names grow longer with each draw, so they never run out.  Everything is built from DataFrame
+functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm.tables import read, stored
 
+# Tells how often an entity has drawn before.
+Turn = Callable[[Column], Column]
+
 # Titles that tell a name's gender.
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|MRS|FRAU|MADAME|госпожа|κυρία"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|MR|HERR|MONSIEUR|господин|κύριος"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+# First names that tell a person without a title.  Names that are also common words are left out.
+WOMEN = ("Alice|Amanda|Andrea|Anna|Anne|Barbara|Carmen|Caroline|Catherine|Christine|Clara|Claudia|Deborah|Elena|"
+         "Elizabeth|Emily|Emma|Eva|Hannah|Helen|Ingrid|Isabel|Jane|Jennifer|Jessica|Julia|Karen|Laura|Linda|Lisa|"
+         "Lucy|Maria|Marie|Martha|Mary|Michelle|Monika|Nancy|Nicole|Nora|Olivia|Patricia|Rachel|Rebecca|Sandra|"
+         "Sarah|Sofia|Sophie|Stephanie|Susan|Анна|Елена|Ирина|Мария|Ольга|Άννα|Ελένη|Μαρία")
+MEN = ("Adam|Alexander|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christopher|Daniel|David|Edward|Eric|"
+       "Francisco|Frederick|George|Hans|Henry|James|Jason|John|Jonathan|José|Joseph|Juan|Karl|Kevin|Lucas|Luis|"
+       "Martin|Matthew|Michael|Nicholas|Oliver|Oscar|Patrick|Paul|Peter|Philip|Pierre|Richard|Robert|Ronald|"
+       "Simon|Stephen|Steven|Thomas|William|Иван|Олег|Павел|Γιώργος|Νίκος|Πέτρος")
+TITLE = rf"^(?:{FEMALE}|{MALE})\.? "
+UNTITLED = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{WOMEN}|{MEN}) \p{{Lu}}\p{{L}}+"
+NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?|{UNTITLED}"
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
-             r"|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
+             r"|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])|(?<![\p{L}\d.-])0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}(?![ -]?\d)",
     "number": r"(?<![\p{L}\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4}"
               r"|[A-Z]{2}\d{2}(?: ?\d{4}){3,7})(?![\p{L}\d-])",
     "name": NAME,
 }
 ENTITY = "|".join(PATTERNS.values())
-# Texts without a digit, an at sign or a title hold no entity; most texts are done with this.
-HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
+# Texts without a digit, an at sign or a name hold no entity; most texts are done with this.
+HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? \p{{Lu}}|{UNTITLED}"
 
-# Country codes tell their own length, however a number is written.
-COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d(?:\D*\d){2})"
+# What stays of a phone number: the 0 before an area code, or the country code, which tells its own
+# length, however the number is written.
+COUNTRY = r"^0(?=\d{2,4}[ -]\d{3,4}[ -]\d{3,4}$)|^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d(?:\D*\d){2})"
 
-# First names by gender and script, and syllables that surnames are made of.
+# First names by gender and script, endings of further ones, and syllables that names are made of.
 FIRST_NAMES = {
     "latin": {True: ["Anna", "Clara", "Emma", "Julia", "Laura", "Maria", "Nora", "Sofia"],
               False: ["Adam", "Daniel", "David", "Lucas", "Martin", "Oscar", "Paul", "Simon"]},
@@ -47,6 +66,7 @@ FIRST_NAMES = {
     "greek": {True: ["Άννα", "Ειρήνη", "Ελένη", "Ζωή", "Κλειώ", "Μαρία", "Νίκη", "Σοφία"],
               False: ["Άρης", "Γιώργος", "Ιάσων", "Κώστας", "Νίκος", "Πάνος", "Πέτρος", "Τάσος"]},
 }
+ENDINGS = {"latin": {True: "na", False: "n"}, "cyrillic": {True: "на", False: "н"}, "greek": {True: "να", False: "ς"}}
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va",
     "cyrillic": "ба бе бо ва ве во га го да де до за зе ка ко ла ле ло ма ме мо на не но ра ре ро са се со та то",
@@ -54,9 +74,14 @@ SYLLABLES = {
 }
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` names it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def _is(m: Column, kind: str) -> Column:
     """Whether a match is of this kind, told by its first characters alone."""
-    name = m.rlike(rf"^(?:{FEMALE}|{MALE})\.? \p{{Lu}}") & ~m.contains("@")
+    name = m.rlike(rf"^(?:(?:{FEMALE}|{MALE})\.?|{WOMEN}|{MEN}) \p{{Lu}}") & ~m.contains("@")
     return {"name": name, "mail": m.contains("@"),
             "address": m.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")}[kind]
 
@@ -91,46 +116,85 @@ def _redrawn(m: Column, draws: Column, first: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(m)), char), "")
 
 
-def _name(m: Column, key: str, turn: Column) -> Column:
+def _female(m: Column) -> Column:
+    return m.rlike(rf"^(?:{FEMALE})\.? ") | (~m.rlike(TITLE) & m.rlike(rf"^(?:{WOMEN}) "))
+
+
+def _first(m: Column) -> Column:
+    """The first name of a name, empty if it has none."""
+    return F.regexp_extract(F.regexp_replace(m, TITLE, ""), r"^(\p{L}+) ", 1)
+
+
+def person(m: Column) -> Column:
+    """First name and surname with the gender: an entity of its own, told from others by its spaces."""
+    return F.concat_ws(" ", F.when(_female(m), "f").otherwise("m"), F.lower(_first(m)), entity(m))
+
+
+def entities(m: Column) -> Column:
+    """The entity of a match, and for a full name the person too."""
+    return F.when(_is(m, "name") & (_first(m) != ""), F.array(entity(m), person(m))).otherwise(F.array(entity(m)))
+
+
+def _by_script(name: Column, made: Callable[[str], Column]) -> Column:
+    """What is made for the script that a name ends in."""
+    return (F.when(name.rlike(r"\p{IsCyrillic}$"), made("cyrillic"))
+            .when(name.rlike(r"\p{IsGreek}$"), made("greek")).otherwise(made("latin")))
+
+
+def _syllables(script: str, draws: Column, n: Column) -> Column:
+    syllables = F.array(*map(F.lit, SYLLABLES[script].split()))
+    return F.array_join(F.transform(F.sequence(F.lit(1), n.cast("int")), lambda k: F.element_at(
+        syllables, _draw(draws, k) % F.size(syllables) + 1)), "")
+
+
+def _new_first(m: Column, key: str, turn: Column) -> Column:
+    """A first name of the same gender and script: a usual one first, then made-up ones that grow."""
+    def made(script: str, draws: Column) -> Column:
+        def of(female: bool) -> Column:
+            usual = FIRST_NAMES[script][female]
+            longer = F.initcap(F.concat(_syllables(script, draws, turn + 1), F.lit(ENDINGS[script][female])))
+            return F.when(turn > 0, longer).otherwise(
+                F.element_at(F.array(*map(F.lit, usual)), _draw(draws, F.lit(0)) % len(usual) + 1))
+        return F.when(_female(m), of(True)).otherwise(of(False))
+    return _once(_draws(key, person(m), turn), lambda draws: _by_script(m, lambda script: made(script, draws)))
+
+
+def _name(m: Column, key: str, turn: Turn) -> Column:
     surname = F.regexp_extract(m, r"(\p{L}+)$", 1)
-    title = F.regexp_extract(m, rf"^((?:{FEMALE}|{MALE})\.? )", 1)
-    given = F.regexp_extract(m, r" (\p{L}+) \p{L}+$", 1)
-    of_name, of_given = _draws(key, F.lower(surname), turn), _draws(key, F.lower(given), F.lit(0))
-    female = m.rlike(rf"^(?:{FEMALE})\.? ")
-
-    def made(script: str) -> Column:
-        syllables = F.array(*map(F.lit, SYLLABLES[script].split()))
-        pick = lambda k: F.element_at(syllables, _draw(of_name, F.lit(k)) % F.size(syllables) + 1)
-        firsts = {g: F.element_at(F.array(*map(F.lit, names)), _draw(of_given, F.lit(0)) % len(names) + 1)
-                  for g, names in FIRST_NAMES[script].items()}
-        first = F.when(given == "", "").otherwise(
-            F.concat(F.when(female, firsts[True]).otherwise(firsts[False]), F.lit(" ")))
-        return F.concat(first, F.initcap(F.concat(*[pick(k) for k in range(4)])))
-
-    name = (F.when(surname.rlike(r"\p{IsCyrillic}"), made("cyrillic"))
-            .when(surname.rlike(r"\p{IsGreek}"), made("greek")).otherwise(made("latin")))
-    return F.concat(title, F.when((F.length(surname) > 1) & (surname == F.upper(surname)), F.upper(name)).otherwise(name))
-
-
-def surrogate(m: Column, key: str, turn: Column) -> Column:
-    """The replacement of a match; ``turn`` counts the draws of its entity before this one."""
-    draws = _draws(key, entity(m), turn)
-    octets = F.concat_ws(".", *[(_draw(draws, F.lit(k)) % 254 + 1).cast("string") for k in range(4)])
-    country = F.length(F.regexp_extract(m, COUNTRY, 0))
-    local = _redrawn(F.substring_index(m, "@", 1), draws, F.lit(1))
-    host = F.concat(F.lit("mail"), (_draw(draws, F.lit(30)) % 1000).cast("string"), F.lit(".example"))
-    return (F.when(_is(m, "name"), _name(m, key, turn)).when(_is(m, "mail"), F.concat(local, F.lit("@"), host))
-            .when(_is(m, "address"), octets).otherwise(_redrawn(m, draws, country + 1)))
+    first = F.when(_first(m) == "", "").otherwise(
+        F.concat(_once(turn(person(m)), lambda n: _new_first(m, key, n)), F.lit(" ")))
+    last = _once(F.lower(surname), lambda of: _once(turn(of), lambda n: _once(_draws(key, of, n), lambda draws: (
+        _by_script(of, lambda script: F.initcap(_syllables(script, draws, n + 4)))))))
+    capitals = (F.length(surname) > 1) & (surname == F.upper(surname))
+    return F.concat(F.regexp_extract(m, TITLE, 0), _once(
+        F.concat(first, last), lambda name: F.when(capitals, F.upper(name)).otherwise(name)))
+
+
+def surrogate(m: Column, key: str, turn: Turn) -> Column:
+    """The replacement of a match; ``turn`` tells how often an entity has drawn before."""
+    def value(draws: Column) -> Column:
+        octets = F.concat_ws(".", *[(_draw(draws, F.lit(k)) % 254 + 1).cast("string") for k in range(4)])
+        country = F.length(F.regexp_extract(m, COUNTRY, 0))
+        local = _redrawn(F.substring_index(m, "@", 1), draws, F.lit(1))
+        host = F.concat(F.lit("mail"), (_draw(draws, F.lit(30)) % 1000).cast("string"), F.lit(".example"))
+        return (F.when(_is(m, "mail"), F.concat(local, F.lit("@"), host)).when(_is(m, "address"), octets)
+                .otherwise(_redrawn(m, draws, country + 1)))
+    draws = _once(entity(m), lambda of: _draws(key, of, turn(of)))
+    return F.when(_is(m, "name"), _name(m, key, turn)).otherwise(_once(draws, value))
 
 
 def collisions(mentions: DataFrame, key: str) -> DataFrame:
     """Entities that must draw again, with the ``turn`` at which their surrogate is their own.
 
-    ``mentions`` has one match ``m`` a row.  Of the entities that share a surrogate the first
-    keeps it; one whose surrogate is a real value gives it up.
+    ``mentions`` has one match ``m`` a row and one of its entities.  Of the entities that share a
+    surrogate the first keeps it; one whose surrogate is a real value gives it up.  People share a
+    surrogate if their surname and their new first name are equal: surnames have their own check.
     """
-    real = stored(mentions.groupBy(entity(F.col("m")).alias("entity")).agg(F.min("m").alias("m")), "entities")
-    drawn = lambda rows: rows.withColumn("mask", entity(surrogate(F.col("m"), key, F.col("turn"))))
+    real = stored(mentions.groupBy("entity").agg(F.min("m").alias("m")), "entities")
+    m, turn = F.col("m"), F.col("turn")
+    mask = F.when(F.col("entity").contains(" "), F.concat_ws(" ", _new_first(m, key, turn), entity(m))) \
+        .otherwise(_once(surrogate(m, key, lambda _: turn), entity))
+    drawn = lambda rows: rows.withColumn("mask", mask)
     settled = drawn(real.withColumn("turn", F.lit(0)))
     while True:
         first = settled.groupBy("mask").agg(F.min("entity").alias("first"), F.count("*").alias("n"))
@@ -139,18 +203,18 @@ def collisions(mentions: DataFrame, key: str) -> DataFrame:
         again = stored(taken.union(shared).distinct(), "colliding")
         if again.isEmpty():
             return settled.where("turn > 0").select("entity", "turn")
-        turn = F.col("turn") + F.when(F.col("again"), 1).otherwise(0)
+        later = turn + F.when(F.col("again"), 1).otherwise(0)
         settled = stored(drawn(settled.drop("mask").join(again.withColumn("again", F.lit(True)), "entity", "left")
-                               .withColumn("turn", turn).drop("again")), "settled")
+                               .withColumn("turn", later).drop("again")), "settled")
 
 
-def _known_names(names: Column, key: str, turn) -> Column:
-    """Surnames, then first names, of titled names in small letters, each with its surrogate."""
-    def words(pattern: str) -> Column:
+def _known_names(names: Column, key: str, turn: Turn) -> Column:
+    """Surnames, then first names, of the names found in small letters, each with its surrogate."""
+    def words(part: Callable[[Column], Column]) -> Column:
         return F.transform(names, lambda m: F.struct(
-            F.lower(F.regexp_extract(m, pattern, 1)).alias("word"),
-            F.initcap(F.regexp_extract(_name(m, key, turn(m)), pattern, 1)).alias("mask")))
-    return F.filter(F.concat(words(r"(\p{L}+)$"), words(r" (\p{L}+) \p{L}+$")), lambda n: n["word"] != "")
+            F.lower(part(m)).alias("word"), F.initcap(_once(_name(m, key, turn), part)).alias("mask")))
+    surname = lambda m: F.regexp_extract(m, r"(\p{L}+)$", 1)
+    return F.filter(F.concat(words(surname), words(_first)), lambda n: n["word"] != "")
 
 
 def _with_names(known: Column) -> Column:
@@ -169,13 +233,13 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col
     text = F.col(text_col)
     found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
     mentions = docs.select(F.md5(text).alias("hash"), F.explode(found).alias("m")).distinct()
-    mentions = stored(mentions, "mentions")
-    turns = (mentions.withColumn("entity", entity(F.col("m"))).join(collisions(mentions.select("m"), key), "entity")
-             .groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("m", "turn"))).alias("turns")))
+    mentions = stored(mentions.withColumn("entity", F.explode(entities(F.col("m")))), "mentions")
+    turns = (mentions.join(collisions(mentions, key), "entity")
+             .groupBy("hash").agg(F.map_from_entries(F.collect_set(F.struct("entity", "turn"))).alias("turns")))
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     own = own.withColumn("hash", F.md5(F.col("doc")[text_col])).join(turns, "hash", "left")
     text = F.col("doc")[text_col]
-    turn = lambda m: F.coalesce(F.try_element_at("turns", m), F.lit(0))
+    turn = lambda of: F.coalesce(F.try_element_at("turns", of), F.lit(0))
     names = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(NAME), F.lit(0)))
     own = own.withColumn("names", F.coalesce(names, F.array().cast("array<string>")))
     own = own.withColumn("known", _known_names(F.col("names"), key, turn))
@@ -186,7 +250,7 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col
     def mask(m: Column) -> Column:
         name = F.get(F.filter("known", lambda n: n["word"] == F.lower(m)), F.lit(0))["mask"]
         alone = F.when(m == F.upper(m), F.upper(name)).otherwise(name)
-        return F.when(m.rlike(r"^\p{L}+$"), alone).otherwise(surrogate(m, key, turn(m)))
+        return F.when(m.rlike(r"^\p{L}+$"), alone).otherwise(surrogate(m, key, turn))
 
     pieces = F.transform("found", lambda m, k: F.concat(F.get("between", k), mask(m)))
     replaced = F.when(F.size("found") > 0, F.concat(F.array_join(pieces, ""), F.element_at("between", -1))).otherwise(text)

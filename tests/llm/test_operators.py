@@ -193,6 +193,29 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert not any(x in " ".join(r.text or "" for r in rows) for x in ("Berg", "anna.b7", "STONE", "10.1.2.3", "4111"))
 
 
+def test_people_stay_apart(spark, monkeypatch):
+    # People made up for the test: many of one surname, and more surnames than short surrogates.
+    monkeypatch.setattr(surrogates, "SYLLABLES", {s: " ".join(w.split()[:2]) for s, w in surrogates.SYLLABLES.items()})
+    made = sorted({w.capitalize() for w in WORDS if len(w) > 5})[:120]
+    people = [*(f"Mrs. {w} Berg" for w in made), *(f"Mr. {w} Berg" for w in made[:30]), *(f"Mr. Jo {w}" for w in made)]
+    df = spark.createDataFrame([(k, f"{p} came.") for k, p in enumerate([*people, *people[:9]])], "id int, text string")
+    out = [r.text for r in surrogates.with_surrogates(df, "key").orderBy("id").collect()]
+    assert len(set(out)) == len(people) and out[len(people):] == out[:9]
+    assert all(re.fullmatch(r"Mrs?\. \w+ \w+ came\.", x) for x in out)
+    assert len({x.split()[2] for x in out[:150]}) == 1 and len({x.split()[2] for x in out[150:270]}) == 120
+
+
+def test_names_without_title_and_national_numbers(spark, none):
+    # People and numbers made up for the test.
+    texts = ["Anna Berg called from 020 7946 0958.", "Mrs. Anna Berg", "Peter Stone and Mr Stone", "Anna said 2024 10 11", "a " * 200_000]
+    df = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "id int, text string")
+    out = [r.text for r in surrogates.with_surrogates(df, "key").orderBy("id").collect()]
+    call = re.fullmatch(r"(\w+ \w+) called from 0\d\d \d{4} \d{4}\.", out[0])
+    assert call and call[1] != "Anna Berg" and out[1] == f"Mrs. {call[1]}" and "7946" not in out[0]
+    assert out[2].split()[1] == out[2].split()[-1] != "Stone" and out[3:] == [*texts[3:], out[0]]
+    assert surrogates.with_surrogates(none, "key").isEmpty()
+
+
 def test_packing_covers_every_token(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
