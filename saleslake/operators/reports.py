@@ -91,8 +91,13 @@ def loyalty_rate(silver: DataFrame, key: str = "segment") -> DataFrame:
         F.count(F.lit(1)).alias("windows"),
         F.count_if(F.col("is_loyal")).alias("loyal_windows"),
     )
+    return loyalty_rates(agg, key)
+
+
+def loyalty_rates(counts: DataFrame, key: str) -> DataFrame:
+    """Counted ``windows`` and ``loyal_windows`` per ``key`` with their percentage, in report order."""
     pct = F.expr("round(100.0 * loyal_windows / windows, 2)").cast("double")
-    return (agg.withColumn("loyalty_pct", pct)
+    return (counts.withColumn("loyalty_pct", pct)
             .orderBy(F.desc_nulls_last("loyalty_pct"), F.asc_nulls_first(key)))
 
 
@@ -200,3 +205,71 @@ def retention(bronze: DataFrame) -> DataFrame:
     return per.withColumn("customers", size).select(
         "cohort_day", "day_no", "customers", "active",
         F.expr("round(100.0 * active / customers, 2)").cast("double").alias("retention_pct"), "spend")
+
+
+def bought_together(bronze: DataFrame) -> DataFrame:
+    """Every pair of products that one customer bought on one UTC day, with its lift.
+
+    A basket is the set of products of a customer id and day, so repeated rows change nothing.
+    ``lift`` compares the baskets with both products to what chance would give: above 1 is more.
+    """
+    items = (_timed(bronze).where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+             .select("customer_id", F.to_date("event_time").alias("day"), "product_id").distinct())
+    baskets = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    total = items.select("customer_id", "day").distinct().agg(F.count(F.lit(1)))
+    pairs = (items.withColumnRenamed("product_id", "product_a")
+             .join(items.withColumnRenamed("product_id", "product_b"), ["customer_id", "day"])
+             .where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together")))
+    for side in "ab":
+        pairs = pairs.join(baskets.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b",
+                        (F.col("together") * total.scalar() / by_chance).alias("lift"))
+
+
+# Scores go from 1 to this.
+SCORES = 5
+# Distinct values are cut into about this many ranges, each sorted by a task of its own.
+VALUE_RANGES = 64
+
+
+def value_scores(bronze: DataFrame) -> DataFrame:
+    """Customers scored by last purchase, number of purchases and spend among all customers.
+
+    A score is 1 plus the number of fifths of all customers that lie strictly below, so equal values
+    get equal scores.  A customer whose amounts are all null has a null spend, lower than any number.
+    """
+    customers = (_timed(bronze).where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                 .agg(F.max("event_time").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"),
+                      F.round(F.sum("amount"), 2).alias("spend")))
+    measures = {"recency": F.unix_micros("last_purchase").cast("double"), "frequency": F.col("purchases").cast("double"),
+                "monetary": F.coalesce("spend", F.lit(float("-inf")))}
+    steps = _steps(customers.select(F.explode(F.create_map(
+        *[c for name, value in measures.items() for c in (F.lit(name), value)])).alias("measure", "value")))
+    # One row with a few numbers per measure.
+    steps = steps.agg(F.map_from_entries(F.collect_list(F.struct("measure", "steps"))).alias("steps"))
+    score = lambda name, value: (F.size(F.filter(F.col("steps")[name], lambda s: value > s)) + 1).alias(name)
+    return customers.join(F.broadcast(steps)).select(
+        "customer_id", "last_purchase", "purchases", "spend", *[score(n, v) for n, v in measures.items()])
+
+
+def _steps(values: DataFrame) -> DataFrame:
+    """Per ``measure``, the values that one fifth, two fifths and so on of its rows do not exceed.
+
+    Values are counted first and then numbered within ranges, so neither a common value nor many
+    different ones end in one task.
+    """
+    counts = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    cuts = counts.groupBy("measure").agg(F.percentile_approx(
+        "value", [k / VALUE_RANGES for k in range(1, VALUE_RANGES)]).alias("cuts"))
+    ranged = counts.join(F.broadcast(cuts), "measure").select(
+        "measure", "value", "n", F.size(F.filter("cuts", lambda c: c < F.col("value"))).alias("range"))
+    before = Window.partitionBy("measure").orderBy("range")
+    starts = ranged.groupBy("measure", "range").agg(F.sum("n").alias("rows")).select(
+        "measure", "range", (F.sum("rows").over(before) - F.col("rows")).alias("start"),
+        F.sum("rows").over(Window.partitionBy("measure")).alias("all"))
+    reach = F.col("start") + F.sum("n").over(Window.partitionBy("measure", "range").orderBy("value"))
+    reached = ranged.join(F.broadcast(starts), ["measure", "range"]).withColumn("reach", reach)
+    return reached.groupBy("measure").agg(F.array(*[
+        F.min(F.when(F.col("reach") * SCORES >= F.col("all") * k, F.col("value"))) for k in range(1, SCORES)]).alias("steps"))

@@ -38,13 +38,18 @@ def refresh(silver: DataFrame, as_of: datetime | None = None) -> dict[str, DataF
 
 def store_reports(silver: DataFrame, out: str, as_of: datetime | None = None,
                   fmt: str = "parquet") -> str:
-    """Write the five reports as tables in a new folder below ``out`` and return the folder.
+    """Write the five reports over Silver with ``store_tables``; returns their folder."""
+    return store_tables(refresh(silver, as_of), out, fmt)
+
+
+def store_tables(refreshed_reports: dict[str, DataFrame], out: str, fmt: str = "parquet") -> str:
+    """Write reports as tables in a new folder below ``out`` and return the folder.
 
     Folders are named for the moment of the refresh: the latest replaces the earlier ones for
     readers, and a refresh that breaks off leaves those whole.
     """
     refreshed = f"{out}/refreshed={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
-    for name, report in refresh(silver, as_of).items():
+    for name, report in refreshed_reports.items():
         report.write.format(fmt).save(f"{refreshed}/{name}")
     return refreshed
 
@@ -151,6 +156,16 @@ def revenue_by_category_day(spark: SparkSession, tables: str) -> DataFrame:
     return reports.revenue_by_category_day(catalog(spark, tables).read("bronze_sales"))
 
 
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Product pairs that customers buy on one day, and how much more often than chance."""
+    return reports.bought_together(catalog(spark, tables).read("bronze_sales"))
+
+
+def customer_value_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every customer scored from 1 to 5 by how recently, how often and for how much they buy."""
+    return reports.value_scores(catalog(spark, tables).read("bronze_sales"))
+
+
 def customer_retention_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per day of first purchase and days since: how many of its customers bought again."""
     return reports.retention(catalog(spark, tables).read("bronze_sales"))

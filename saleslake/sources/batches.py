@@ -31,7 +31,7 @@ from saleslake.sources.tables import DAY_FOLDER, day_folder
 FILE_BYTES = 128 << 20
 
 
-class _Folders:
+class Folders:
     """The few file system calls that Spark's own readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -63,7 +63,7 @@ class BatchTable:
 
     def create(self, spark: SparkSession) -> BatchTable:
         """Create the table without rows if it is absent."""
-        folders = _Folders(spark, self.path)
+        folders = Folders(spark, self.path)
         if not folders.exists(f"{self.path}/batches"):
             self._write(spark.createDataFrame([], self.schema), f"{self.path}/batches/batch=-1")
         return self
@@ -71,7 +71,7 @@ class BatchTable:
     def _write(self, rows: DataFrame, target: str) -> None:
         attempt = f"{self.path}/attempts/{uuid.uuid4().hex}"
         rows.withColumn(DAY_FOLDER, self.day()).write.partitionBy(DAY_FOLDER).parquet(attempt)
-        _Folders(rows.sparkSession, self.path).put(attempt, target)
+        Folders(rows.sparkSession, self.path).put(attempt, target)
 
     # -- streams -------------------------------------------------------------------------
     def append_stream(self, df: DataFrame, checkpoint: str, trigger: dict | None = None,
@@ -82,12 +82,12 @@ class BatchTable:
         is refused.
         """
         spark = df.sparkSession
-        if self.last_batch(spark) >= 0 and not _Folders(spark, checkpoint).exists(checkpoint):
+        if self.last_batch(spark) >= 0 and not Folders(spark, checkpoint).exists(checkpoint):
             raise ValueError(f"{self.path} is fed from another checkpoint than {checkpoint}")
 
         def add(rows: DataFrame, batch: int) -> None:
             target = f"{self.path}/batches/batch={batch}"
-            if not _Folders(rows.sparkSession, self.path).exists(target):
+            if not Folders(rows.sparkSession, self.path).exists(target):
                 self._write(rows, target)
 
         writer = df.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
@@ -111,9 +111,19 @@ class BatchTable:
                 .groupBy(DAY_FOLDER).agg(F.count("*").alias("files"), F.sum("file.file_size").alias("bytes"),
                                          F.max("batch").alias("newest")))
 
+    def added(self, spark: SparkSession, after: int, last: int) -> DataFrame:
+        """The rows that the batches behind ``after`` up to ``last`` added; no other batch is opened."""
+        rows = spark.read.schema(self._appended()).parquet(f"{self.path}/batches")
+        return rows.where((F.col("batch") > after) & (F.col("batch") <= last)).select(*self.schema.fieldNames())
+
+    def revision(self, spark: SparkSession) -> int:
+        """How many days have been rewritten so far; it grows whenever rows may have been corrected."""
+        folders = Folders(spark, self.path)
+        return sum(len(folders.names(f"{self.path}/days/{day}")) for day in folders.names(f"{self.path}/days"))
+
     def _scan(self, spark: SparkSession, *columns: str | Column, last: int | None = None) -> DataFrame:
         """Columns of the current rows; ``batch`` is null for rows of rewritten days."""
-        folders = _Folders(spark, self.path)
+        folders = Folders(spark, self.path)
         current = {day: folders.names(f"{self.path}/days/{day}")[-1] for day in folders.names(f"{self.path}/days")}
         added = spark.read.schema(self._appended()).parquet(f"{self.path}/batches")
         if last is not None:
@@ -136,7 +146,7 @@ class BatchTable:
     # -- rewriting -----------------------------------------------------------------------
     def last_batch(self, spark: SparkSession) -> int:
         """The newest batch of the table (-1 if it has none)."""
-        names = _Folders(spark, self.path).names(f"{self.path}/batches")
+        names = Folders(spark, self.path).names(f"{self.path}/batches")
         return max(int(name.split("=")[1]) for name in names if name.startswith("batch="))
 
     def replace_days(self, rows: DataFrame, last: int) -> None:
@@ -146,7 +156,7 @@ class BatchTable:
         as before and one rewritten; running it again rewrites the rest.
         """
         spark = rows.sparkSession
-        folders = _Folders(spark, self.path)
+        folders = Folders(spark, self.path)
         attempt = f"{self.path}/attempts/{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).withColumn(DAY_FOLDER, self.day()) \
             .write.partitionBy(DAY_FOLDER).parquet(attempt)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslake.operators.windows import customer_windows
+from saleslake.plans.dashboard import refresh
+from saleslake.plans.running import extend_sums, reports_from_sums
 from saleslake.plans.silver import merge_report, repair_late
 from saleslake.schemas import BRONZE
 from saleslake.sources.batches import bronze_batches, silver_batches
@@ -70,14 +72,14 @@ def test_merging_keeps_every_row_for_readers_and_streams(spark, run):
 def test_broken_off_merge_leaves_the_table_complete(spark, run, monkeypatch):
     ingest(spark, run, 1, [sale(k, f"2024-03-0{k % 4 + 1} 10:00:00") for k in range(20)])
     bronze = ingest(spark, run, 2, [sale(k, f"2024-03-0{k % 4 + 1} 10:00:00") for k in range(20)])
-    put, done = bronze.replace_days.__globals__["_Folders"].put, []
+    put, done = bronze.replace_days.__globals__["Folders"].put, []
 
     def breaks(self, source, target):
         if done:
             raise OSError("made-up failure after the first day")
         done.append(put(self, source, target))
 
-    monkeypatch.setattr("saleslake.sources.batches._Folders.put", breaks)
+    monkeypatch.setattr("saleslake.sources.batches.Folders.put", breaks)
     with pytest.raises(OSError):
         bronze.merge(spark)
     monkeypatch.undo()
@@ -120,3 +122,41 @@ def test_late_sales_are_repaired_in_place_and_the_stream_goes_on(spark, run):
     bronze = deliver(3, [(90, 1)])
     until = F.lit(start + timedelta(minutes=80))
     assert_same(silver.read(spark).collect(), customer_windows(bronze).where(F.col("window_end") <= until).collect())
+
+
+def test_reports_from_sums_equal_those_over_silver(spark, run, monkeypatch):
+    silver = silver_batches(f"{run}/silver").create(spark)
+    start, sums = datetime(2024, 3, 1, 23, 50), f"{run}/sums"
+
+    def same():
+        made = reports_from_sums(spark, extend_sums(spark, silver, sums), start)
+        for name, report in refresh(silver.read(spark), start).items():
+            assert made[name].columns == report.columns
+            assert_same(made[name].collect(), report.collect())
+
+    def deliver(n, sales):
+        rows = [(1, who, 1, "", 1, amount, f"n{who}", "p", "c", None, "Premium" if who else None,
+                 start + timedelta(minutes=m), datetime(2024, 3, 2), "") for m, who, amount in sales]
+        spark.createDataFrame(rows, BRONZE).write.parquet(f"{run}/landing/{n}")
+        source = spark.readStream.schema(BRONZE).parquet(f"{run}/landing/*")
+        run_until_done(start_silver(source, silver, f"{run}/ck", trigger=AVAILABLE_NOW))
+
+    same()
+    deliver(1, [(0, 1, 600.0), (0, 2, None), (0, 2, 3.0), (40, 1, 1.0)])
+    same()
+    deliver(2, [(41, 1, 2.0), (42, 3, 700.5), (90, None, 4.0)])
+
+    # A refresh that breaks off before its sums are in place, and older batches out of reach.
+    with monkeypatch.context() as broken:
+        broken.setattr("saleslake.sources.batches.Folders.put", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            extend_sums(spark, silver, sums)
+    with monkeypatch.context() as only_new:
+        only_new.setattr("saleslake.sources.batches.BatchTable.read", lambda *_: 1 / 0)
+        extend_sums(spark, silver, sums)
+    same()
+
+    # Late sales are corrected in place; the next refresh follows.
+    deliver(3, [(0, 2, 50.0), (3, 4, 900.0)])
+    repair_late(silver, spark.read.schema(BRONZE).parquet(f"{run}/landing/*"), start + timedelta(minutes=80))
+    same()
