@@ -29,6 +29,7 @@ from saleslake.streaming.jobs import (
     run_forever,
     run_until_done,
     start_bronze,
+    start_counted_bronze,
     start_publish,
     start_silver,
 )
@@ -63,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--topic", help="Kafka topic")
     b.add_argument("--starting-offsets", default="latest", help="Kafka start position")
     b.add_argument("--max-per-trigger", help="rate limit: files (or offsets) per micro-batch")
+    b.add_argument("--without-retries", action="store_true",
+                   help="keep one row per sale of a keyed topic, however often it was sent")
     b.add_argument("--bronze", required=True)
     b.add_argument("--checkpoint", required=True)
     b.add_argument("--available-now", action="store_true", help="process what is there, stop")
@@ -112,11 +115,11 @@ def main(argv: list[str] | None = None) -> None:
             options[key] = args.max_per_trigger
         messages = read_messages(spark, args.source, fmt=args.source_format, streaming=True,
                                  servers=args.servers, topic=args.topic,
-                                 starting_offsets=args.starting_offsets, **options)
-        query = start_bronze(messages, bronze_table(args.bronze, args.fmt,
-                                                    day_folders=args.day_folders),
-                             args.checkpoint,
-                             trigger=trigger, query_name="bronze")
+                                 starting_offsets=args.starting_offsets,
+                                 keyed=args.without_retries, **options)
+        start = start_counted_bronze if args.without_retries else start_bronze
+        query = start(messages, bronze_table(args.bronze, args.fmt, day_folders=args.day_folders),
+                      args.checkpoint, trigger=trigger, query_name="bronze")
     elif args.job == "silver":
         bronze = bronze_table(args.bronze, args.fmt, day_folders=args.day_folders)
         query = start_silver(bronze.stream(spark), silver_table(args.silver, args.fmt),

@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.schemas import MESSAGE
+from saleslake.schemas import KEYED_MESSAGE, MESSAGE
 from saleslake.sources.tables import stream_path
 
 
-def _from_kafka(df: DataFrame) -> DataFrame:
+def _from_kafka(df: DataFrame, keyed: bool = False) -> DataFrame:
+    key = [F.col("key").cast("string").alias("message_key")] if keyed else []
     return df.select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("published_at"),
+        *key,
     )
 
 
@@ -41,23 +43,26 @@ def _from_text(df: DataFrame) -> DataFrame:
 def read_messages(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                   streaming: bool = False, servers: str | None = None,
                   topic: str | None = None, starting_offsets: str = "latest",
-                  **options: str) -> DataFrame:
+                  keyed: bool = False, **options: str) -> DataFrame:
     """Messages as a batch or streaming DataFrame with the four message columns.
 
     ``starting_offsets`` applies to Kafka only; a file stream always starts with the files
     already present.  Extra ``options`` (rate limits such as ``maxFilesPerTrigger`` or
-    ``maxOffsetsPerTrigger``) are passed to the source.
+    ``maxOffsetsPerTrigger``) are passed to the source.  With ``keyed`` the producer's key comes
+    along as ``message_key``; text folders hold no keys and are refused.
     """
+    if keyed and fmt == "text":
+        raise ValueError("a text folder holds no message keys")
     reader = spark.readStream if streaming else spark.read
     if fmt == "kafka":
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
                   .option("subscribe", topic).option("failOnDataLoss", "false")
                   .option("startingOffsets", starting_offsets))
-        return _from_kafka(reader.options(**options).load())
+        return _from_kafka(reader.options(**options).load(), keyed)
     location = stream_path(path) if streaming else path
     if fmt == "text":
         return _from_text(reader.options(**options).text(location))
-    return reader.format(fmt).schema(MESSAGE).options(**options).load(location)
+    return reader.format(fmt).schema(KEYED_MESSAGE if keyed else MESSAGE).options(**options).load(location)
 
 
 def publish(messages: DataFrame, path: str | None = None, fmt: str = "text",

@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from saleslake.__main__ import main
 from saleslake.operators.events import encode
 from saleslake.plans.ingest import sales_assemble
-from saleslake.schemas import ASSEMBLED_SALE
+from saleslake.schemas import ASSEMBLED_SALE, KEYED_MESSAGE
 from saleslake.sources import publish
+from saleslake.sources.messages import _from_kafka, read_messages
 from saleslake.sources.tables import bronze_table, silver_table
 from tests.conftest import tables_dir
 
@@ -71,3 +74,26 @@ def test_create_and_publish_from_the_command_line(spark):
           "--products", f"{odd}/product_catalog.parquet", "--out", f"{root}/topic",
           "--checkpoint", f"{root}/ck-publish", "--available-now"])
     assert spark.read.text(f"{root}/topic").count() == sales_assemble(spark, odd).count() > 0
+
+
+def test_bronze_without_retries_from_the_command_line(spark):
+    root = tempfile.mkdtemp(prefix="cli-keyed-")
+    # Made-up messages: sale 1 sent three times, the last after a restart; two without a key.
+    sent = [(0, 0, '{"sale_id":1}', None, 1), (0, 1, '{"sale_id":1}', None, 1), (0, 2, '{"sale_id":2}', None, 2),
+            (0, 3, '{"sale_id":3}', None, None), (0, 4, '{"sale_id":3}', None, None)]
+    command = ["bronze", "--source", f"{root}/topic", "--source-format", "parquet", "--without-retries",
+               "--bronze", f"{root}/bronze", "--checkpoint", f"{root}/ck", "--available-now"]
+    for messages in (sent, [(0, 5, '{"sale_id":1}', None, 1)]):
+        spark.createDataFrame(messages, KEYED_MESSAGE).write.mode("append").parquet(f"{root}/topic")
+        main(command)
+        assert sorted(r.sale_id for r in bronze_table(f"{root}/bronze").read(spark).collect()) == [1, 2, 3, 3]
+    with pytest.raises(ValueError, match="no message keys"):
+        read_messages(spark, f"{root}/topic", fmt="text", keyed=True)
+
+
+def test_topic_keys_are_kept_on_request(spark):
+    # A made-up row shaped like those of the Kafka source.
+    rows = spark.createDataFrame([(bytearray(b"k1"), bytearray(b"{}"), 0, 7, datetime(2024, 3, 1))],
+                                 "key binary, value binary, partition int, offset long, timestamp timestamp")
+    assert _from_kafka(rows, keyed=True).first().message_key == "k1"
+    assert "message_key" not in _from_kafka(rows).columns
