@@ -53,6 +53,22 @@ def test_passages_match_brute_force(docs, none):
     assert passages.without_repeats(none).isEmpty()
 
 
+def test_anchors_of_a_frequent_core_are_spread(spark):
+    rows = [(k, k, [7] * 50 + [1000 + k], *[list(range(51))] * 3) for k in range(40)]
+    base = spark.createDataFrame(rows, "key long, other long, " + passages.ANCHORS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = passages.repeated_anchors(base).select("key", "a.at", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.key, r.at) for r in found) == [(k, at) for k in range(40) for at in range(50)]
+    assert max(Counter(r.task for r in found).values()) < len(found) / 2
+
+
 def test_merge_sorts_and_knows_common_prefixes():
     made = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 12))) for _ in range(n)) for n in (9, 0, 1, 14, 6)]
     runs = [(r, [passages.common(a, b) for a, b in zip([b"", *r], r)]) for r in made]
